@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstream.functions.time import seconds_between
@@ -76,3 +76,27 @@ def anomalous_pairs(stats: DataFrame, factor: float = 10.0) -> DataFrame:
     """Pairs with a positive average whose longest trip is at least ``factor`` times it."""
     hit = (F.col("avg_s") > 0) & (F.col("max_s") >= F.lit(float(factor)) * F.col("avg_s"))
     return stats.where(hit).select("pickup_zone", "dropoff_zone", "avg_s", "max_s")
+
+
+def fare_change_log(trips: DataFrame, batch: str = "batch_start", size: str = "1 minute",
+                    suffix: str = "min") -> DataFrame:
+    """The rows an update-mode fare sink appends when trips arrive in batches.
+
+    ``batch`` orders the batches. For every batch, each window that gained a
+    trip in it gets one row carrying the window's mean fare and ride count
+    over all trips of that batch and the earlier ones. Per-(window, batch)
+    partials are summed cumulatively within each window, so the work is one
+    aggregation and one window pass partitioned by window, not a replay.
+    """
+    partials = tumble(trips, PICKUP, size).groupBy("window_start", "window_end", batch).agg(
+        F.sum("fare_amount").alias("_fare_sum"),
+        F.count("fare_amount").alias("_fare_n"),
+        F.count(F.lit(1)).alias("_rides"),
+    )
+    upto = Window.partitionBy("window_start").orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    fare_sum, fare_n = F.sum("_fare_sum").over(upto), F.sum("_fare_n").over(upto)
+    return partials.select(
+        F.when(fare_n > 0, fare_sum / fare_n).cast("double").alias(f"avg_fare_amount_per_{suffix}"),
+        F.sum("_rides").over(upto).alias(f"num_rides_per_{suffix}"),
+        "window_start", "window_end", batch,
+    )

@@ -198,3 +198,22 @@ def zone_pair_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.zone_pair_anomalies(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+# Fare sink ------------------------------------------------------------------------------------------
+
+def _fare_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.avg_fare_change_log(views.hourly_batches(_messages(spark, data_dir)))
+
+
+def avg_fare_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the change log of the per-minute fare windows to its sink and return the sink."""
+    target = f"{job_dir(spark, 'avg_fare_change_log')}/sink"
+    _fare_change_log(spark, data_dir).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def avg_fare_sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.keyed_on_measures(_fare_change_log(spark, data_dir))
+
+
+def avg_fare_sink_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.measure_extremes(views.keyed_on_measures(_fare_change_log(spark, data_dir)))

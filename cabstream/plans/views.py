@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.operators.aggregates import (
-    anomalous_pairs, fare_windows, pair_stats, slowest_pairs)
+    anomalous_pairs, fare_change_log, fare_windows, pair_stats, slowest_pairs)
 from cabstream.operators.filters import (
     MAIN_AIRPORT_BOROUGH, MAIN_AIRPORT_ZONE, after, airport_zones, zone_named)
 from cabstream.operators.joins import bounded_broadcast, join_both_zones, join_zone
@@ -187,3 +187,28 @@ def slowest_zone_pair_count(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_pair_anomalies(trips: DataFrame, zones: DataFrame, factor: float = 10.0) -> DataFrame:
     return anomalous_pairs(zone_pair_stats(trips, zones), factor)
+
+
+# Fare sink ----------------------------------------------------------------------------------------
+
+def hourly_batches(messages: DataFrame) -> DataFrame:
+    """Decoded trips tagged with their delivery batch: the broker clock hour (UTC)."""
+    from cabstream.sources.messages import decode_trip_messages
+    decoded = decode_trip_messages(messages, keep=("timestamp",))
+    return decoded.withColumn("batch_start", F.date_trunc("hour", F.col("timestamp"))).drop("timestamp")
+
+
+def avg_fare_change_log(batched_trips: DataFrame) -> DataFrame:
+    """Every new version of a per-minute fare window, per batch; window bounds not delivered."""
+    log = fare_change_log(batched_trips, "batch_start")
+    return log.select("avg_fare_amount_per_min", "num_rides_per_min", "batch_start")
+
+
+def keyed_on_measures(change_log: DataFrame) -> DataFrame:
+    """The keyed fare target: one row per distinct (average, rides) pair; nulls are equal."""
+    return change_log.select("avg_fare_amount_per_min", "num_rides_per_min").distinct()
+
+
+def measure_extremes(keyed: DataFrame) -> DataFrame:
+    return keyed.agg(F.max("avg_fare_amount_per_min").alias("max_avg_fare"),
+                     F.min("avg_fare_amount_per_min").alias("min_avg_fare"))

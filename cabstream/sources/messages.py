@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabstream.functions.json import field, json_object, typed, utf8_text
 from cabstream.functions.time import ntz_to_epoch_ms
 from cabstream.schemas import MESSAGE_SCHEMA, TRIP_COLUMNS
+from cabstream.sources.tables import stream_glob
 
 # Key spelling of the trip producer, in schema order.
 SOURCE_KEYS = [
@@ -74,7 +75,7 @@ def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
         opts = {"startingOffsets": "earliest", **(options or {})}
         return spark.readStream.format("kafka").options(**opts).load().select(
             "partition", "offset", "timestamp", "value")
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {})).parquet(path)
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {})).parquet(stream_glob(path))
 
 
 def _with_object(messages: DataFrame) -> DataFrame:

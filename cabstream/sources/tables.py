@@ -12,3 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_glob(path: str) -> str:
+    """A glob that matches exactly ``path``, for the file stream source.
+
+    The file stream source watches a folder or a glob; it rejects a path that
+    names a single file. A one-character class on the last letter matches the
+    same single file or folder, so a table stored either way can be streamed.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
