@@ -23,36 +23,51 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def trimmed_text(text: Column) -> Column:
+    return F.btrim(text, F.lit(JSON_WHITESPACE))
+
+
+def is_one_object(trimmed: Column) -> Column:
+    """True when the trimmed text is exactly one JSON object and nothing else."""
+    return trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(trimmed).isNotNull()
+
+
 def json_object(text: Column) -> Column:
     """The payload as map<string, variant> when it is exactly one JSON object, else null."""
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    trimmed = trimmed_text(text)
     whole = trimmed.startswith("{") & trimmed.endswith("}")
     parsed = F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>")
     return F.when(whole, parsed)
 
 
-def field(obj: Column, name: str, canonical: list[str]) -> Column:
+def canonical_keys(obj: Column, canonical: list[str]) -> Column:
+    """True when every key of ``obj`` is either spelled as in ``canonical`` or
+    not a case variant of any of them, so direct lookups by spelling suffice."""
+    lowered = [c.lower() for c in canonical]
+    return F.forall(F.map_keys(obj), lambda k: k.isin(*canonical) | ~F.lower(k).isin(*lowered))
+
+
+def field(obj: Column, name: str, canonical: list[str], direct: Column | None = None) -> Column:
     """The variant under the key that equals ``name`` ignoring case.
 
     Messages normally use the producer's spelling, so those are looked up
     directly; only an object carrying another spelling of a known key pays for
-    the case-insensitive scan.
+    the case-insensitive scan. ``direct`` is ``canonical_keys(obj, canonical)``,
+    computed once per row by the caller.
     """
-    lowered = [c.lower() for c in canonical]
-    keys = F.map_keys(obj)
-    only_canonical = F.forall(keys, lambda k: k.isin(*canonical) | ~F.lower(k).isin(*lowered))
+    direct = canonical_keys(obj, canonical) if direct is None else direct
     scan = F.get(F.map_values(F.map_filter(obj, lambda k, _v: F.lower(k) == F.lit(name.lower()))), 0)
     exact = next(c for c in canonical if c.lower() == name.lower())
-    return F.when(only_canonical, obj.getItem(exact)).otherwise(scan)
+    return F.when(direct, obj.getItem(exact)).otherwise(scan)
 
 
-def _kind(x: Column) -> Column:
+def kind_of(x: Column) -> Column:
+    """The JSON type of a variant, such as BIGINT, DOUBLE, DECIMAL(4,2) or STRING."""
     return F.schema_of_variant(x)
 
 
-def as_bigint(x: Column) -> Column:
+def as_bigint(x: Column, kind: Column) -> Column:
     """A JSON number with an integral value, as bigint; anything else is null."""
-    kind = _kind(x)
     as_double = F.try_variant_get(x, "$", "double")
     integral = kind.isin(*INTEGER_KINDS) | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
     integral_double = kind.isin(*FLOAT_KINDS) & ((as_double % F.lit(1.0)) == F.lit(0.0))
@@ -62,30 +77,30 @@ def as_bigint(x: Column) -> Column:
     )
 
 
-def as_decimal(x: Column, dtype: T.DecimalType) -> Column:
+def as_decimal(x: Column, kind: Column, dtype: T.DecimalType) -> Column:
     """Any JSON number, rounded half away from zero to the scale; null if it does not fit."""
-    kind = _kind(x)
     numeric = kind.isin(*INTEGER_KINDS, *FLOAT_KINDS) | kind.startswith("DECIMAL(")
     return F.when(numeric, F.try_variant_get(x, "$", dtype.simpleString()))
 
 
-def as_string(x: Column) -> Column:
+def as_string(x: Column, kind: Column) -> Column:
     """A JSON string exactly; other JSON types are null."""
-    return F.when(_kind(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
+    return F.when(kind == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
 
 
-def as_epoch_ms_time(x: Column) -> Column:
+def as_epoch_ms_time(x: Column, kind: Column) -> Column:
     """Integral epoch milliseconds as UTC wall time."""
-    return epoch_ms_to_ntz(as_bigint(x))
+    return epoch_ms_to_ntz(as_bigint(x, kind))
 
 
-def typed(x: Column, dtype: T.DataType) -> Column:
+def typed(x: Column, kind: Column, dtype: T.DataType) -> Column:
+    """The variant ``x`` of JSON type ``kind`` as ``dtype``, or null when it does not convert."""
     if isinstance(dtype, T.LongType):
-        return as_bigint(x)
+        return as_bigint(x, kind)
     if isinstance(dtype, T.DecimalType):
-        return as_decimal(x, dtype)
+        return as_decimal(x, kind, dtype)
     if isinstance(dtype, T.StringType):
-        return as_string(x)
+        return as_string(x, kind)
     if isinstance(dtype, T.TimestampNTZType):
-        return as_epoch_ms_time(x)
+        return as_epoch_ms_time(x, kind)
     raise TypeError(f"no JSON conversion for {dtype}")

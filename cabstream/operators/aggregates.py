@@ -84,7 +84,9 @@ def fare_change_log(trips: DataFrame, batch: str = "batch_start", size: str = "1
 
     ``batch`` orders the batches. For every batch, each window that gained a
     trip in it gets one row carrying the window's mean fare and ride count
-    over all trips of that batch and the earlier ones. Per-(window, batch)
+    over all trips of that batch and the earlier ones (the exact decimal sum
+    divided in double, as a wide decimal quotient would be cut to six
+    places). Per-(window, batch)
     partials are summed cumulatively within each window, so the work is one
     aggregation and one window pass partitioned by window, not a replay.
     """
@@ -96,7 +98,7 @@ def fare_change_log(trips: DataFrame, batch: str = "batch_start", size: str = "1
     upto = Window.partitionBy("window_start").orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
     fare_sum, fare_n = F.sum("_fare_sum").over(upto), F.sum("_fare_n").over(upto)
     return partials.select(
-        F.when(fare_n > 0, fare_sum / fare_n).cast("double").alias(f"avg_fare_amount_per_{suffix}"),
+        F.when(fare_n > 0, fare_sum.cast("double") / fare_n).alias(f"avg_fare_amount_per_{suffix}"),
         F.sum("_rides").over(upto).alias(f"num_rides_per_{suffix}"),
         "window_start", "window_end", batch,
     )

@@ -37,8 +37,7 @@ def _json_column(name: str) -> str:
                 f"THEN TRY_CAST({text} AS DECIMAL(18,4)) END AS {name.lower()}")
     if name in _IDS:
         return (f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({text} AS BIGINT) "
-                f"WHEN {kind} = 'DOUBLE' AND TRY_CAST({text} AS DOUBLE) = floor(TRY_CAST({text} AS DOUBLE)) "
-                f"THEN TRY_CAST(TRY_CAST({text} AS DOUBLE) AS BIGINT) END AS {name.lower()}")
+                f"END AS {name.lower()}")
     if name.startswith("tpep_"):
         return (f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT') "
                 f"THEN epoch_ms(TRY_CAST({text} AS BIGINT)) END AS {name.lower()}")

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cabstream.functions.json import field, json_object, typed, utf8_text
-from cabstream.functions.time import ntz_to_epoch_ms
+from cabstream.functions.json import (
+    canonical_keys, field, is_one_object, json_object, kind_of, trimmed_text, typed, utf8_text)
+from cabstream.functions.time import epoch_ms_to_ntz, ntz_to_epoch_ms
 from cabstream.schemas import MESSAGE_SCHEMA, TRIP_COLUMNS
 from cabstream.sources.tables import stream_glob
 
@@ -82,8 +84,52 @@ def _with_object(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_obj", json_object(utf8_text(F.col("value"))))
 
 
-def decoded_columns(obj: Column) -> list[Column]:
-    return [typed(field(obj, name, SOURCE_KEYS), dtype).alias(name) for name, dtype in TRIP_COLUMNS]
+def _wire_type(dtype: T.DataType) -> T.DataType:
+    """How a field travels in the JSON: times as epoch milliseconds."""
+    return T.LongType() if isinstance(dtype, T.TimestampNTZType) else dtype
+
+
+# Producer key spelling with the JSON type of each key, for the fast path.
+FAST_SCHEMA = T.StructType([T.StructField(key, _wire_type(dtype), True)
+                            for key, (_, dtype) in zip(SOURCE_KEYS, TRIP_COLUMNS)])
+
+
+def _from_wire(value: Column, dtype: T.DataType) -> Column:
+    return epoch_ms_to_ntz(value) if isinstance(dtype, T.TimestampNTZType) else value
+
+
+def _exact_fields(objects: DataFrame, keep: tuple[str, ...]) -> list[Column]:
+    """Per-field variant conversions from ``_obj``: exact for any key spelling and JSON type."""
+    obj = F.col("_obj")
+    direct = canonical_keys(obj, SOURCE_KEYS)
+    out = []
+    for name, dtype in TRIP_COLUMNS:
+        value = field(obj, name, SOURCE_KEYS, direct)
+        out.append(typed(value, kind_of(value), dtype))
+    return out
+
+
+def decode_objects(objects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Typed trip columns from the trimmed payload text ``_text`` of valid objects.
+
+    The fast path reads every field with one ``from_json`` under the
+    producer's key spelling: a JSON parse in the JVM with no per-field work,
+    where a missing key, a JSON null or a value of the wrong JSON type gives
+    null for that field alone. An object that carries another spelling of a
+    known key (``vendorid`` for ``VendorID``) is decoded field by field
+    through VARIANT lookups that match keys ignoring case; only such rows pay
+    for that path.
+    """
+    lowered = [key.lower() for key in SOURCE_KEYS]
+    direct = F.forall(F.json_object_keys(F.col("_text")),
+                      lambda k: k.isin(*SOURCE_KEYS) | ~F.lower(k).isin(*lowered))
+    fast = objects.select(*keep, "_text", F.from_json(F.col("_text"), FAST_SCHEMA).alias("_fast"))
+    flagged = fast.select(*keep, "_fast", F.when(~direct, json_object(F.col("_text"))).alias("_obj"))
+    exact = _exact_fields(flagged, keep)
+    cols = [F.when(F.col("_obj").isNull(), _from_wire(F.col(f"_fast.`{key}`"), dtype))
+            .otherwise(slow).alias(name)
+            for key, (name, dtype), slow in zip(SOURCE_KEYS, TRIP_COLUMNS, exact)]
+    return flagged.select(*keep, *cols)
 
 
 def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -93,8 +139,8 @@ def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partitio
     ``trip_message_rejects`` keeps them. ``keep`` names message columns carried
     in front of the 19 trip columns.
     """
-    parsed = _with_object(messages).where(F.col("_obj").isNotNull())
-    return parsed.select(*keep, *decoded_columns(F.col("_obj")))
+    texts = messages.select(*keep, trimmed_text(utf8_text(F.col("value"))).alias("_text"))
+    return decode_objects(texts.where(is_one_object(F.col("_text"))), keep)
 
 
 def reject_trip_messages(messages: DataFrame) -> DataFrame:
