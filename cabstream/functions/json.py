@@ -28,16 +28,25 @@ def trimmed_text(text: Column) -> Column:
 
 
 def is_one_object(trimmed: Column) -> Column:
-    """True when the trimmed text is exactly one JSON object and nothing else."""
-    return trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(trimmed).isNotNull()
+    """True when the trimmed text is exactly one JSON object and nothing else.
+
+    The JSON parser stops after the first complete value, so ``{..}{..}``
+    would pass a plain parse. Wrapped in brackets the text must parse as an
+    array of exactly one element; an unmatched ``]`` could close that array
+    early, so text holding a ``]`` must also parse as the value of an object.
+    """
+    as_array = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    one_element = as_array.isNotNull() & F.try_variant_get(as_array, "$[1]", "variant").isNull()
+    as_member = F.try_parse_json(F.concat(F.lit('{"_":'), trimmed, F.lit("}")))
+    closed = ~trimmed.contains("]") | as_member.isNotNull()
+    return trimmed.startswith("{") & trimmed.endswith("}") & one_element & closed
 
 
 def json_object(text: Column) -> Column:
     """The payload as map<string, variant> when it is exactly one JSON object, else null."""
     trimmed = trimmed_text(text)
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
     parsed = F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>")
-    return F.when(whole, parsed)
+    return F.when(is_one_object(trimmed), parsed)
 
 
 def canonical_keys(obj: Column, canonical: list[str]) -> Column:

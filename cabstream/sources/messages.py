@@ -7,12 +7,13 @@ for it, so the same decoding serves both.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstream.functions.json import (
-    canonical_keys, field, is_one_object, json_object, kind_of, trimmed_text, typed, utf8_text)
+    field, is_one_object, json_object, kind_of, trimmed_text, typed, utf8_text)
 from cabstream.functions.time import epoch_ms_to_ntz, ntz_to_epoch_ms
 from cabstream.schemas import MESSAGE_SCHEMA, TRIP_COLUMNS
 from cabstream.sources.tables import stream_glob
@@ -80,10 +81,6 @@ def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {})).parquet(stream_glob(path))
 
 
-def _with_object(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_obj", json_object(utf8_text(F.col("value"))))
-
-
 def _wire_type(dtype: T.DataType) -> T.DataType:
     """How a field travels in the JSON: times as epoch milliseconds."""
     return T.LongType() if isinstance(dtype, T.TimestampNTZType) else dtype
@@ -98,15 +95,27 @@ def _from_wire(value: Column, dtype: T.DataType) -> Column:
     return epoch_ms_to_ntz(value) if isinstance(dtype, T.TimestampNTZType) else value
 
 
-def _exact_fields(objects: DataFrame, keep: tuple[str, ...]) -> list[Column]:
-    """Per-field variant conversions from ``_obj``: exact for any key spelling and JSON type."""
-    obj = F.col("_obj")
-    direct = canonical_keys(obj, SOURCE_KEYS)
-    out = []
-    for name, dtype in TRIP_COLUMNS:
-        value = field(obj, name, SOURCE_KEYS, direct)
-        out.append(typed(value, kind_of(value), dtype))
-    return out
+_EXACT_FIELDS: dict[int, list[Column]] = {}
+
+
+def _exact_fields() -> list[Column]:
+    """Per-field variant conversions from ``_obj``, matching keys ignoring case.
+
+    Only objects known to carry another spelling of a key come here, so each
+    field scans the keys rather than trying the producer's spelling first.
+    The expressions take thousands of calls to assemble, so they are built
+    once per Spark context and reused by every decode, batch or micro-batch.
+    """
+    context = id(SparkContext._active_spark_context)
+    if context not in _EXACT_FIELDS:
+        obj = F.col("_obj")
+        out = []
+        for name, dtype in TRIP_COLUMNS:
+            value = field(obj, name, SOURCE_KEYS, F.lit(False))
+            out.append(typed(value, kind_of(value), dtype))
+        _EXACT_FIELDS.clear()
+        _EXACT_FIELDS[context] = out
+    return _EXACT_FIELDS[context]
 
 
 def decode_objects(objects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -125,7 +134,7 @@ def decode_objects(objects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
                       lambda k: k.isin(*SOURCE_KEYS) | ~F.lower(k).isin(*lowered))
     fast = objects.select(*keep, "_text", F.from_json(F.col("_text"), FAST_SCHEMA).alias("_fast"))
     flagged = fast.select(*keep, "_fast", F.when(~direct, json_object(F.col("_text"))).alias("_obj"))
-    exact = _exact_fields(flagged, keep)
+    exact = _exact_fields()
     cols = [F.when(F.col("_obj").isNull(), _from_wire(F.col(f"_fast.`{key}`"), dtype))
             .otherwise(slow).alias(name)
             for key, (name, dtype), slow in zip(SOURCE_KEYS, TRIP_COLUMNS, exact)]
@@ -145,8 +154,8 @@ def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partitio
 
 def reject_trip_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not exactly one JSON object, with the payload as text."""
-    parsed = _with_object(messages).where(F.col("_obj").isNull())
-    return parsed.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value"))
+    texts = messages.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value"))
+    return texts.where(~is_one_object(trimmed_text(F.col("value"))))
 
 
 def split_trip_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -122,26 +122,36 @@ def _view(spark: SparkSession, name: str, step: Step, empty: DataFrame | None =
                           _empty_trips(spark) if empty is None else empty, appended)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str,
+            options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The zone table and the decoded trip topic; ``options`` go to the stream
+    source, such as ``maxFilesPerTrigger`` to bound each micro-batch."""
     zones = scan_zone_parquet(spark, table_path(data_dir, "taxi_zone"))
-    trips = decoded_trip_stream(spark, table_path(data_dir, "trip_messages"))
+    trips = decoded_trip_stream(spark, table_path(data_dir, "trip_messages"), options=options)
     return zones, trips
 
 
 def _maintained(spark: SparkSession, data_dir: str, name: str,
-                make_step: Callable[[DataFrame], Step], appended: tuple[str, ...] = ()):
-    zones, trips = _inputs(spark, data_dir)
+                make_step: Callable[[DataFrame], Step], appended: tuple[str, ...] = (),
+                options: dict[str, str] | None = None):
+    zones, trips = _inputs(spark, data_dir, options)
     view = _view(spark, name, make_step(zones), appended=appended).run(trips)
     return view, zones
 
 
 # Ingest ----------------------------------------------------------------------------------------------
 
-def trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the whole trip topic into a stored trip table and return the table."""
-    root = job_dir(spark, "trip_stream_ingest")
+def trip_stream_ingest(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Ingest the whole trip topic into a stored trip table and return the table.
+
+    Given the ``root`` of an earlier run, the job resumes from its checkpoint
+    and stores only messages it has not stored before.
+    """
+    root = root or job_dir(spark, "trip_stream_ingest")
     table = f"{root}/trips"
-    _run(start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/checkpoint"))
+    _run(start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/checkpoint",
+                           options=options))
     return spark.read.schema(TRIP_SCHEMA).parquet(table)
 
 
@@ -171,44 +181,46 @@ def airport_pickups_backfill_follow(spark: SparkSession, data_dir: str) -> DataF
 
 # Running airport counts and layers ------------------------------------------------------------------------
 
-def stream_total_airport_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    view, _ = _maintained(spark, data_dir, "stream_total_airport_pickups", _airport_totals_step)
+def stream_total_airport_pickups(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view, _ = _maintained(spark, data_dir, "stream_total_airport_pickups", _airport_totals_step, options=options)
     return _read_airport_totals(view.state())
 
 
-def stream_airport_pu(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_pu(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
     root = job_dir(spark, "stream_airport_pu")
-    zones, trips = _inputs(spark, data_dir)
+    zones, trips = _inputs(spark, data_dir, options)
     _run(start_airport_pu(trips, zones, f"{root}/pickups", f"{root}/checkpoint"))
     return spark.read.schema("tpep_pickup_datetime timestamp_ntz, pulocationid bigint").parquet(
         f"{root}/pickups")
 
 
-def _airport_layers(spark: SparkSession, data_dir: str, name: str) -> MaintainedView:
-    view, _ = _maintained(spark, data_dir, name, M.airport_layers_step, appended=("pickups",))
+def _airport_layers(spark: SparkSession, data_dir: str, name: str,
+                    options: dict[str, str] | None = None) -> MaintainedView:
+    view, _ = _maintained(spark, data_dir, name, M.airport_layers_step, appended=("pickups",),
+                          options=options)
     return view
 
 
-def airport_pickup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = _airport_layers(spark, data_dir, "airport_pickup_layers")
+def airport_pickup_layers(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view = _airport_layers(spark, data_dir, "airport_pickup_layers", options)
     return M.read_airport_layers(view.store.read(), spark)
 
 
-def stream_latest_airport_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = _airport_layers(spark, data_dir, "stream_latest_airport_pickup")
+def stream_latest_airport_pickup(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view = _airport_layers(spark, data_dir, "stream_latest_airport_pickup", options)
     return M.read_airport_layers(view.store.read(), spark).select("latest_pickup_time")
 
 
-def stream_airport_pickups_1hr_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = _airport_layers(spark, data_dir, "stream_airport_pickups_1hr_before")
+def stream_airport_pickups_1hr_before(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view = _airport_layers(spark, data_dir, "stream_airport_pickups_1hr_before", options)
     return M.read_airport_layers(view.store.read(), spark).select("cnt")
 
 
 # Enrichment -------------------------------------------------------------------------------------------------
 
-def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_trips(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
     root = job_dir(spark, "stream_enrich_trips")
-    zones, trips = _inputs(spark, data_dir)
+    zones, trips = _inputs(spark, data_dir, options)
     _run(start_enrich(trips, zones, f"{root}/enriched", f"{root}/checkpoint"))
     schema = views.enrich_trips_with_zones(_empty_trips(spark), zones).schema
     return spark.read.schema(schema).parquet(f"{root}/enriched")
@@ -216,27 +228,27 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Views relative to the newest dropoff ---------------------------------------------------------------------
 
-def _recent_view(spark: SparkSession, data_dir: str, name: str):
-    zones, trips = _inputs(spark, data_dir)
+def _recent_view(spark: SparkSession, data_dir: str, name: str, options: dict[str, str] | None = None):
+    zones, trips = _inputs(spark, data_dir, options)
     view = _view(spark, name, M.recent_trips_step).run(trips)
     return view, zones
 
 
-def stream_latest_1min_trip_data(spark: SparkSession, data_dir: str,
+def stream_latest_1min_trip_data(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
                                  as_of: dt.datetime | None = None) -> DataFrame:
-    view, zones = _recent_view(spark, data_dir, "stream_latest_1min_trip_data")
+    view, zones = _recent_view(spark, data_dir, "stream_latest_1min_trip_data", options)
     return M.read_latest_1min(view.state(), zones, as_of)
 
 
-def stream_busiest_zones_1_min(spark: SparkSession, data_dir: str,
+def stream_busiest_zones_1_min(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
                                as_of: dt.datetime | None = None) -> DataFrame:
-    view, zones = _recent_view(spark, data_dir, "stream_busiest_zones_1_min")
+    view, zones = _recent_view(spark, data_dir, "stream_busiest_zones_1_min", options)
     return M.read_busiest_zones_1_min(view.state(), zones, as_of)
 
 
-def stream_longest_trip_1_min(spark: SparkSession, data_dir: str,
+def stream_longest_trip_1_min(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
                               as_of: dt.datetime | None = None) -> DataFrame:
-    view, zones = _recent_view(spark, data_dir, "stream_longest_trip_1_min")
+    view, zones = _recent_view(spark, data_dir, "stream_longest_trip_1_min", options)
     return M.read_longest_trip_1_min(view.state(), zones, as_of)
 
 
@@ -249,8 +261,8 @@ def export_feed(board: DataFrame, target: str) -> DataFrame:
     return board.sparkSession.read.schema(board.schema).json(target)
 
 
-def busiest_zones_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    view, zones = _recent_view(spark, data_dir, "busiest_zones_feed")
+def busiest_zones_feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view, zones = _recent_view(spark, data_dir, "busiest_zones_feed", options)
     board = M.read_busiest_zones_1_min(view.state(), zones)
     ranked = with_position(board, [F.desc("last_1_min_dropoff_cnt"), F.asc_nulls_first("dropoff_zone")],
                            "rank")
@@ -258,8 +270,8 @@ def busiest_zones_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                        f"{view.root}/feed")
 
 
-def longest_trips_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    view, zones = _recent_view(spark, data_dir, "longest_trips_feed")
+def longest_trips_feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view, zones = _recent_view(spark, data_dir, "longest_trips_feed", options)
     board = M.read_longest_trip_1_min(view.state(), zones)
     ranked = with_position(board, trip_order(), "rank")
     return export_feed(ranked.select("rank", "tpep_pickup_datetime", "tpep_dropoff_datetime",
@@ -269,53 +281,54 @@ def longest_trips_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Views relative to the newest event of another kind --------------------------------------------------------
 
-def stream_latest_dropoff_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    zones, trips = _inputs(spark, data_dir)
+def stream_latest_dropoff_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    zones, trips = _inputs(spark, data_dir, options)
     view = _view(spark, "stream_latest_dropoff_time", M.latest_dropoff_step).run(trips)
     return M.read_latest_dropoff(view.state(), zones)
 
 
-def stream_busiest_pickup_zones_17h(spark: SparkSession, data_dir: str) -> DataFrame:
-    zones, trips = _inputs(spark, data_dir)
+def stream_busiest_pickup_zones_17h(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    zones, trips = _inputs(spark, data_dir, options)
     view = _view(spark, "stream_busiest_pickup_zones_17h", M.pickup_span_step).run(trips)
     return M.read_busiest_pickup_zones(view.state(), zones)
 
 
 # All-time leaderboards ---------------------------------------------------------------------------------------
 
-def stream_top_dropoff_zones_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_dropoff_zones_all_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
     view, _ = _maintained(spark, data_dir, "stream_top_dropoff_zones_all_time",
-                          lambda zones: M.zone_counts_step(zones, "dropoff", "dropoff_cnt"))
+                          lambda zones: M.zone_counts_step(zones, "dropoff", "dropoff_cnt"), options=options)
     return M.read_top_counts(view.state(), "dropoff_zone", "dropoff_cnt", 10)
 
 
-def stream_longest_trips_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    view, _ = _maintained(spark, data_dir, "stream_longest_trips_all_time", M.longest_trips_step)
+def stream_longest_trips_all_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    view, _ = _maintained(spark, data_dir, "stream_longest_trips_all_time", M.longest_trips_step, options=options)
     return view.state()["top"].select(*M.LONGEST_COLUMNS)
 
 
 # Zone pairs ---------------------------------------------------------------------------------------------------
 
-def _pair_stats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    view, _ = _maintained(spark, data_dir, name, M.zone_pairs_step)
+def _pair_stats(spark: SparkSession, data_dir: str, name: str,
+                options: dict[str, str] | None = None) -> DataFrame:
+    view, _ = _maintained(spark, data_dir, name, M.zone_pairs_step, options=options)
     return M.read_pair_stats(view.state())
 
 
-def stream_zone_pair_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = _pair_stats(spark, data_dir, "stream_zone_pair_trip_times")
+def stream_zone_pair_trip_times(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    stats = _pair_stats(spark, data_dir, "stream_zone_pair_trip_times", options)
     return stats.select("pickup_zone", "dropoff_zone", "avg_s", "min_s", "max_s")
 
 
-def stream_slowest_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair"))
+def stream_slowest_zone_pair(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair", options))
 
 
-def stream_slowest_zone_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair_count"), with_count=True)
+def stream_slowest_zone_pair_count(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair_count", options), with_count=True)
 
 
-def stream_zone_pair_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalous_pairs(_pair_stats(spark, data_dir, "stream_zone_pair_anomalies"))
+def stream_zone_pair_anomalies(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+    return anomalous_pairs(_pair_stats(spark, data_dir, "stream_zone_pair_anomalies", options))
 
 
 # Per-minute fare windows -------------------------------------------------------------------------------------------
@@ -351,9 +364,9 @@ def current_fare_windows(store: SnapshotStore) -> DataFrame:
                          "_w.window_end")
 
 
-def stream_avg_fare_amt(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_avg_fare_amt(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
     root = job_dir(spark, "stream_avg_fare_amt")
-    _, trips = _inputs(spark, data_dir)
+    _, trips = _inputs(spark, data_dir, options)
     query, store = start_fare_windows(spark, trips, root)
     _run(query)
     return current_fare_windows(store)
@@ -361,18 +374,24 @@ def stream_avg_fare_amt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Keyed demo target ----------------------------------------------------------------------------------------------------
 
-def demo_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward every demo row to the append-only target, exactly once."""
-    root = job_dir(spark, "demo_append_sink")
-    rows = demo_stream(spark, table_path(data_dir, "demo_test")).select("seq_id", "user_id", "user_name")
+def demo_append_sink(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Forward every demo row to the append-only target, exactly once.
+
+    The file sink creates the target when it is missing; given the ``root`` of
+    an earlier run, the job resumes from its checkpoint.
+    """
+    root = root or job_dir(spark, "demo_append_sink")
+    rows = demo_stream(spark, table_path(data_dir, "demo_test"), options).select(
+        "seq_id", "user_id", "user_name")
     _run(start_append(rows, f"{root}/target", f"{root}/checkpoint"))
     return spark.read.schema(rows.schema).parquet(f"{root}/target")
 
 
-def stream_demo_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_demo_latest_by_key(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
     empty = spark.createDataFrame([], DEMO_SCHEMA)
     view = _view(spark, "stream_demo_latest_by_key", M.latest_by_key_step, empty)
-    view.run(demo_stream(spark, table_path(data_dir, "demo_test")))
+    view.run(demo_stream(spark, table_path(data_dir, "demo_test"), options))
     return M.read_latest_by_key(view.state())
 
 
