@@ -1,0 +1,18 @@
+"""Spreading under-partitioned input over the cluster before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than that.
+
+    A file with few row groups, or a micro-batch from a topic with few
+    partitions, would otherwise decode on a handful of cores. Large inputs
+    already have many partitions and pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cabstream.functions.json import (
     field, is_one_object, json_object, kind_of, trimmed_text, typed, utf8_text)
 from cabstream.functions.time import epoch_ms_to_ntz, ntz_to_epoch_ms
+from cabstream.operators.partitioning import spread
 from cabstream.schemas import MESSAGE_SCHEMA, TRIP_COLUMNS
 from cabstream.sources.tables import stream_glob
 
@@ -63,7 +64,8 @@ def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    """The stored topic as a table, spread over the cluster if it has few partitions."""
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",

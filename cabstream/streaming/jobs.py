@@ -92,15 +92,18 @@ class MaintainedView:
     """A stream folded into a SnapshotStore by ``step``, read by ``read``."""
 
     def __init__(self, spark: SparkSession, root: str, step: Step, empty: DataFrame,
-                 appended: tuple[str, ...] = ()):
+                 appended: tuple[str, ...] = (),
+                 prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self.step = step
         self.empty = empty
+        self.prepare = prepare
         self.store = SnapshotStore(spark, f"{root}/state", appended)
 
     def start(self, source: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        return maintain(source, self.store, self.step, f"{self.root}/checkpoint", trigger)
+        return maintain(source, self.store, self.step, f"{self.root}/checkpoint", trigger,
+                        prepare=self.prepare)
 
     def run(self, source: DataFrame) -> MaintainedView:
         _run(self.start(source))
@@ -117,9 +120,22 @@ def _empty_trips(spark: SparkSession) -> DataFrame:
 
 
 def _view(spark: SparkSession, name: str, step: Step, empty: DataFrame | None = None,
-          appended: tuple[str, ...] = ()) -> MaintainedView:
+          appended: tuple[str, ...] = (),
+          prepare: Callable[[DataFrame], DataFrame] | None = None) -> MaintainedView:
     return MaintainedView(spark, job_dir(spark, name), step,
-                          _empty_trips(spark) if empty is None else empty, appended)
+                          _empty_trips(spark) if empty is None else empty, appended, prepare)
+
+
+def decode_batch(messages: DataFrame) -> DataFrame:
+    """Decoded trips of one micro-batch of raw messages."""
+    return decode_trip_messages(messages, keep=())
+
+
+def _raw_inputs(spark: SparkSession, data_dir: str,
+                options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The zone table and the raw trip topic, for views that decode inside each micro-batch."""
+    zones = scan_zone_parquet(spark, table_path(data_dir, "taxi_zone"))
+    return zones, stream_messages(spark, table_path(data_dir, "trip_messages"), options=options)
 
 
 def _inputs(spark: SparkSession, data_dir: str,
@@ -134,8 +150,8 @@ def _inputs(spark: SparkSession, data_dir: str,
 def _maintained(spark: SparkSession, data_dir: str, name: str,
                 make_step: Callable[[DataFrame], Step], appended: tuple[str, ...] = (),
                 options: dict[str, str] | None = None):
-    zones, trips = _inputs(spark, data_dir, options)
-    view = _view(spark, name, make_step(zones), appended=appended).run(trips)
+    zones, messages = _raw_inputs(spark, data_dir, options)
+    view = _view(spark, name, make_step(zones), appended=appended, prepare=decode_batch).run(messages)
     return view, zones
 
 
@@ -229,8 +245,8 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str, options: dict[str, s
 # Views relative to the newest dropoff ---------------------------------------------------------------------
 
 def _recent_view(spark: SparkSession, data_dir: str, name: str, options: dict[str, str] | None = None):
-    zones, trips = _inputs(spark, data_dir, options)
-    view = _view(spark, name, M.recent_trips_step).run(trips)
+    zones, messages = _raw_inputs(spark, data_dir, options)
+    view = _view(spark, name, M.recent_trips_step, prepare=decode_batch).run(messages)
     return view, zones
 
 
@@ -282,14 +298,15 @@ def longest_trips_feed(spark: SparkSession, data_dir: str, options: dict[str, st
 # Views relative to the newest event of another kind --------------------------------------------------------
 
 def stream_latest_dropoff_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    zones, trips = _inputs(spark, data_dir, options)
-    view = _view(spark, "stream_latest_dropoff_time", M.latest_dropoff_step).run(trips)
+    zones, messages = _raw_inputs(spark, data_dir, options)
+    view = _view(spark, "stream_latest_dropoff_time", M.latest_dropoff_step, prepare=decode_batch).run(messages)
     return M.read_latest_dropoff(view.state(), zones)
 
 
 def stream_busiest_pickup_zones_17h(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    zones, trips = _inputs(spark, data_dir, options)
-    view = _view(spark, "stream_busiest_pickup_zones_17h", M.pickup_span_step).run(trips)
+    zones, messages = _raw_inputs(spark, data_dir, options)
+    view = _view(spark, "stream_busiest_pickup_zones_17h", M.pickup_span_step,
+                 prepare=decode_batch).run(messages)
     return M.read_busiest_pickup_zones(view.state(), zones)
 
 

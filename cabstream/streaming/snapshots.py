@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cabstream.operators.partitioning import spread
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
@@ -108,14 +110,20 @@ class _PartReader(dict):
 
 
 def maintain(source: DataFrame, store: SnapshotStore, step: Step, checkpoint: str,
-             trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+             trigger: dict | None = None, query_name: str | None = None,
+             prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run ``step(previous_state, batch, batch_id)`` per micro-batch and commit its result.
 
-    The batch is cached for the step, which usually reads it more than once
-    (a maximum, then a filter or merge).
+    A micro-batch with fewer partitions than the cluster has cores is spread
+    first, then ``prepare`` (such as decoding) runs on it, and the result is
+    cached for the step, which usually reads it more than once (a maximum,
+    then a filter or merge).
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
+        if prepare is not None:
+            batch = prepare(batch)
         batch = batch.persist()
         try:
             previous = store.read(before=batch_id)
