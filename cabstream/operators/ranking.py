@@ -36,15 +36,19 @@ def trip_order(distance: str = "trip_distance") -> list[Column]:
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, 3 ... without gaps in ``order``, without a one-task window.
 
-    The rows are range-partitioned by the sort; each partition numbers its own
-    rows, and a table with one row per partition (broadcast) supplies the
-    count of rows in all earlier partitions.
+    The sort range-partitions the rows and sorts each partition, and
+    ``monotonically_increasing_id`` then rises with the sort order inside each
+    partition, its low 33 bits counting rows from zero. A table with one row
+    per partition (broadcast) supplies the number of rows in all earlier
+    partitions. The range exchange is shared by both uses of the sorted rows,
+    so the data is shuffled once.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns],
+                           (F.col("_offset") + local + F.lit(1)).cast("int").alias(name))
