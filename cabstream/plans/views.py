@@ -19,6 +19,7 @@ from cabstream.operators.filters import (
 from cabstream.operators.joins import bounded_broadcast, join_both_zones, join_zone
 from cabstream.operators.ranking import count_top_k, top_k, trip_order, with_position
 from cabstream.schemas import DROPOFF, PICKUP, TRIP_NAMES
+from cabstream.sources.messages import decode_trip_messages
 
 ONE_MINUTE = dt.timedelta(minutes=1)
 FIVE_MINUTES = dt.timedelta(minutes=5)
@@ -191,11 +192,15 @@ def zone_pair_anomalies(trips: DataFrame, zones: DataFrame, factor: float = 10.0
 
 # Fare sink ----------------------------------------------------------------------------------------
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC clock hour holding instant ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
+
+
 def hourly_batches(messages: DataFrame) -> DataFrame:
     """Decoded trips tagged with their delivery batch: the broker clock hour (UTC)."""
-    from cabstream.sources.messages import decode_trip_messages
     decoded = decode_trip_messages(messages, keep=("timestamp",))
-    return decoded.withColumn("batch_start", F.date_trunc("hour", F.col("timestamp"))).drop("timestamp")
+    return decoded.withColumn("batch_start", utc_hour(F.col("timestamp"))).drop("timestamp")
 
 
 def avg_fare_change_log(batched_trips: DataFrame) -> DataFrame:

@@ -59,3 +59,16 @@ def test_airport_counts_at_smallest_scale(spark, data_root):
     rows = jobs.total_airport_pickups(spark, f"{data_root}/sf0.001").collect()
     cols, expected = duck(f"{data_root}/sf0.001", sql.TOTAL_AIRPORT_PICKUPS)
     assert same_rows(rows, expected)[0]
+
+
+def test_broker_hours_are_utc_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from cabstream.plans.views import utc_hour
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = spark.range(1).select(
+            F.unix_seconds(utc_hour(F.timestamp_seconds(F.lit(1743597296)))).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.h == 1743595200
