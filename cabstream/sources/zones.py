@@ -27,7 +27,9 @@ def scan_zone_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headed zone CSV. 'NA' and 'N/A' stay strings; only empty fields are null."""
-    raw = spark.read.csv(path, header=True, schema=ZONE_FILE_SCHEMA, enforceSchema=False)
+    raw = spark.read.csv(path, header=True, schema=ZONE_FILE_SCHEMA, enforceSchema=False,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                         nullValue=None, emptyValue="")
     return normalize_zones(raw)
 
 
