@@ -66,10 +66,15 @@ def pair_partials(enriched: DataFrame) -> DataFrame:
 
 
 def slowest_pairs(stats: DataFrame, with_count: bool = False) -> DataFrame:
-    """Pairs whose average equals the greatest non-null average; ties kept."""
-    top = stats.select(F.max("avg_s")).scalar()
+    """Pairs whose average equals the greatest non-null average; ties kept.
+
+    The greatest average is a one-row table joined back by broadcast, so the
+    pair statistics are planned once and their shuffle can be shared by both
+    sides, instead of being computed again after a round trip to the driver.
+    """
+    top = F.broadcast(stats.agg(F.max("avg_s").alias("_top")))
     cols = ["pickup_zone", "dropoff_zone", "avg_s"] + (["num_trips"] if with_count else [])
-    return stats.where(F.col("avg_s") == top).select(*cols)
+    return stats.join(top, stats["avg_s"] == top["_top"]).select(*cols)
 
 
 def anomalous_pairs(stats: DataFrame, factor: float = 10.0) -> DataFrame:
