@@ -39,18 +39,45 @@ class SnapshotStore:
     batch N is replayed, and readers see the batches up to the newest commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, appended: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, appended: tuple[str, ...] = (),
+                 keep: int = 3, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
         self.appended = appended
+        self.keep = max(keep, 2)
+        self.compact_every = compact_every
+        # Version folders and commit markers written by this store in this run,
+        # the only files it ever removes.
+        self._versions: list[str] = []
+        self._markers: list[str] = []
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log)
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self.log)
         except AnalysisException:
             return None
 
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+    def _retire(self) -> None:
+        """Remove this run's version folders beyond the newest ``keep``, and fold
+        this run's commit markers into one file every ``compact_every`` commits,
+        so a long-running stream keeps a bounded number of files."""
+        while len(self._versions) > self.keep:
+            self._delete(self._versions.pop(0))
+        if len(self._markers) < self.compact_every:
+            return
+        newest = self._commits().orderBy(F.desc("version")).limit(self.keep)
+        folded = f"{self.log}/c-{uuid.uuid4().hex}"
+        newest.coalesce(1).write.mode("errorifexists").json(folded)
+        for marker in self._markers:
+            self._delete(marker)
+        self._markers = [folded]
+
     def latest_path(self, before: int | None = None) -> str | None:
         """Folder of the newest committed version, or of the newest below ``before``."""
         commits = self._commits()
@@ -90,8 +117,12 @@ class SnapshotStore:
                  .partitionBy("batch_id").parquet(f"{self.root}/{name}"))
             else:
                 df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        marker_path = f"{self.log}/m{version:012d}-{uuid.uuid4().hex}"
         marker = self.spark.createDataFrame([(int(version), path)], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("append").json(self.log)
+        marker.coalesce(1).write.mode("errorifexists").json(marker_path)
+        self._versions.append(path)
+        self._markers.append(marker_path)
+        self._retire()
         return path
 
 

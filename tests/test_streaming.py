@@ -139,3 +139,19 @@ def test_fare_change_stream_matches_hourly_log(spark, hourly, scratch):
     want = sorted((hour_rank[r.batch_start], r.window_start, r.num_rides_per_min,
                    round(r.avg_fare_amount_per_min or -1, 6)) for r in log.collect())
     assert got == want
+
+
+def test_store_keeps_a_bounded_number_of_files(spark, scratch):
+    import os
+
+    from cabstream.streaming.snapshots import SnapshotStore
+    root = f"{scratch}/bounded_store"
+    store = SnapshotStore(spark, root, keep=2, compact_every=4)
+    for version in range(10):
+        store.commit(version, {"n": spark.range(version + 1)})
+    assert store.read()["n"].count() == 10
+    assert store.read(before=9)["n"].count() == 9
+    versions = [d for d in os.listdir(root) if d.startswith("v")]
+    markers = os.listdir(f"{root}/_commits")
+    assert len(versions) == 2
+    assert len(markers) <= 4
