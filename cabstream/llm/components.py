@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cabstream.llm.stored import discard, store
 
+LINK_BYTES = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (a, b: bigint) with its component's smallest node.
@@ -18,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     very many links.
     """
     edges = store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                  "edges")
+                  "edges", LINK_BYTES * links.count())
     state = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
         ).alias("x")).select("x.*").where("a <> b").distinct()
-        following = store(smaller, "edges")
+        following = store(smaller, "edges", LINK_BYTES * state[0])
         reached = _state(following)
         discard(edges)
         edges = following
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         state = reached
     labels = store(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct(), "components")
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct(), "components", LINK_BYTES * state[0])
     discard(edges)
     return labels
 

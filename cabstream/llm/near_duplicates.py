@@ -204,6 +204,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(confirm, "a bigint, b bigint")
 
 
+def _components(docs: DataFrame, rows: DataFrame, words: int, bands: int, percent: int, miss: float) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets (set_id, doc_id, signature, node), and the component of each node that has a link."""
+    size = 8 * (rows.agg(F.sum("n_shingles")).first()[0] or 0)
+    classes = store(rows.where("n_shingles > 0").groupBy("set_id")
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+                    .withColumn("node", F.monotonically_increasing_id()), "near-duplicates", size)
+    members = store(_buckets(classes, bands), "near-duplicates", size)
+
+    pairs = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    likely = store(_plausible(pairs, classes, percent, miss), "near-duplicates", size)
+    ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+    sets = store(_full_sets(docs, classes.join(ends, "node"), words), "near-duplicates", size)
+    links = store(_confirmed(likely, sets, percent), "near-duplicates", size)
+    labels = connected_components(links)
+    discard(likely, sets, links)
+
+    open_members = store(_unsettled(members, labels), "near-duplicates", size)
+    more = classes.join(open_members.select("node").distinct(), "node")
+    sets = store(_full_sets(docs, more, words), "near-duplicates", size)
+    across = store(_across_blocks(open_members, classes, sets, percent, miss), "near-duplicates", size)
+    discard(open_members, sets, members)
+    if not across.isEmpty():
+        parts = labels
+        labels = connected_components(parts.toDF("a", "b").unionByName(across))
+        discard(parts)
+    discard(across)
+    return classes, labels
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text, any more) whose texts are near copies of one another.
 
@@ -219,28 +248,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mi
     docs = docs.select("doc_id", "text")
     bands = band_count(percent, miss)
     rows = store(_described(docs, words, bands), "near-duplicates")
-    classes = store(rows.where("n_shingles > 0").groupBy("set_id")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-                    .withColumn("node", F.monotonically_increasing_id()), "near-duplicates")
-    members = store(_buckets(classes, bands), "near-duplicates")
-
-    pairs = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    likely = store(_plausible(pairs, classes, percent, miss), "near-duplicates")
-    ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = store(_full_sets(docs, classes.join(ends, "node"), words), "near-duplicates")
-    links = store(_confirmed(likely, sets, percent), "near-duplicates")
-    labels = connected_components(links)
-    discard(likely, sets)
-
-    open_members = store(_unsettled(members, labels), "near-duplicates")
-    more = classes.join(open_members.select("node").distinct(), "node")
-    sets = store(_full_sets(docs, more, words), "near-duplicates")
-    across = store(_across_blocks(open_members, classes, sets, percent, miss), "near-duplicates")
-    discard(open_members, sets, members)
-    if not across.isEmpty():
-        discard(labels)
-        labels = connected_components(links.unionByName(across))
-    discard(links, across)
+    classes, labels = _components(docs, rows, words, bands, percent, miss)
 
     grouped = (classes.drop("signature").join(labels, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
@@ -304,14 +312,45 @@ def _links_between(band: int, left: pa.StructArray, right: pa.StructArray, same:
         earlier = match.reshape(len(a), match.shape[1] // ROWS, ROWS).all(axis=2)[:, :max(0, band - start // ROWS)].any(axis=1)
         going = (equal >= least[stop]) & ~earlier
         a, b, equal = a[going], b[going], equal[going]
-    sets = [[np.frombuffer(s.as_buffer(), np.uint64) for s in x.field(3)] for x in (left, right)]
-    linked = set()
-    for i in np.argsort(-equal, kind="stable"):
-        x, y = a[i], b[i]
-        pair = (components[0][x], components[1][y])
-        if pair not in linked and _similar(sets[0][x], sets[1][y], percent):
-            linked |= {pair, pair[::-1]}
-            yield int(nodes[0][x]), int(nodes[1][y])
+    (a_rows, a), (b_rows, b) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
+    sets = [[np.frombuffer(s.as_buffer(), np.uint64) for s in x.field(3).take(pa.array(rows))]
+            for x, rows in ((left, a_rows), (right, b_rows))]
+    common = _common(*sets)[a, b]
+    sizes = [np.array([len(s) for s in side], np.int64) for side in sets]
+    similar = 100 * common >= percent * (sizes[0][a] + sizes[1][b] - common) if len(a) else np.zeros(0, bool)
+    x, y = a_rows[a[similar]], b_rows[b[similar]]
+    joined = np.sort(np.stack([components[0][x], components[1][y]], axis=1), axis=1)
+    _, one = np.unique(joined, axis=0, return_index=True)
+    return zip(nodes[0][x[one]].tolist(), nodes[1][y[one]].tolist(), strict=True)
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right.
+
+    Hashes found on both sides become columns of 0 and 1, of which ``width`` at a time are multiplied.
+    """
+    counts = np.zeros((len(left), len(right)), np.int64)
+    if not left or not right:
+        return counts
+    flat = [np.concatenate(side) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right)]
+    shared = np.intersect1d(*flat)
+    places = []
+    for values, row in zip(flat, rows, strict=True):
+        column = np.searchsorted(shared, values)
+        found = column < len(shared)
+        found[found] = shared[column[found]] == values[found]
+        order = np.argsort(column[found], kind="stable")
+        places.append((row[found][order], column[found][order]))
+    for start in range(0, len(shared), width):
+        tables = []
+        for side, (row, column) in zip((left, right), places, strict=True):
+            here = slice(*np.searchsorted(column, [start, start + width]))
+            table = np.zeros((len(side), min(width, len(shared) - start)), np.float32)
+            table[row[here], column[here] - start] = 1
+            tables.append(table)
+        counts += (tables[0] @ tables[1].T).astype(np.int64)
+    return counts
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:

@@ -6,15 +6,26 @@ recomputation, and later steps see the same rows however often they run.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cabstream.config import job_dir
 
+#: Bytes of data for each file of a table whose size is known beforehand.
+PARTITION = 32 << 20
+
+
+def store(df: DataFrame, name: str, size: int | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back."""
+    Given its rough ``size`` in bytes, a small table gets few files, though at
+    least four for each core, rather than one for every shuffle partition.
+    """
     spark = df.sparkSession
+    if size is not None:
+        df = df.coalesce(max(4 * spark.sparkContext.defaultParallelism, math.ceil(size / PARTITION)))
     path = job_dir(spark, name)
     df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
