@@ -56,11 +56,14 @@ class Evidence:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Words (rows of ``hashes``) that have evidence, and which; a word may have several."""
-        word, column = np.nonzero(self.slots[(hashes % np.uint64(_SLOTS)).astype(np.int64)])
-        values = hashes[word, column]
-        at = np.minimum(np.searchsorted(self.hashes, values), max(0, len(self.hashes) - 1))
-        real = self.hashes[at] == values if len(self.hashes) else np.zeros(0, bool)
-        return word[real], at[real]
+        found = []
+        for column in hashes.T:
+            word = np.flatnonzero(self.slots[(column & np.uint64(_SLOTS - 1)).astype(np.int32)])
+            at = np.minimum(np.searchsorted(self.hashes, column[word]), max(0, len(self.hashes) - 1))
+            real = self.hashes[at] == column[word] if len(self.hashes) else np.zeros(0, bool)
+            found.append((word[real], at[real]))
+        word, which = (np.concatenate(x) for x in zip(*found, strict=True))
+        return word, which
 
 
 def _chains(words: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,19 +162,40 @@ def _families(words: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tu
 
 
 def _rates(hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words and beginnings found in enough toxic documents, and how many times as common they are there."""
-    flat = np.stack([np.repeat(documents, hashes.shape[1]).astype(np.uint64), hashes.ravel()], axis=1)
-    order = np.lexsort((flat[:, 0], flat[:, 1]))
-    flat = flat[order]
-    once = np.ones(len(flat), bool)
-    once[1:] = (flat[1:] != flat[:-1]).any(axis=1)
-    flat = flat[once]
-    found, at = np.unique(flat[:, 1], return_inverse=True)
-    in_toxic = np.bincount(at, toxic[flat[:, 0].astype(np.int64)], len(found))
-    in_clean = np.bincount(at, minlength=len(found)) - in_toxic
-    ratio = ((in_toxic + 0.5) / (toxic.sum() + 1)) / ((in_clean + 0.5) / ((~toxic).sum() + 1))
-    enough = (in_toxic >= max(LEAST_TOXIC, LEAST_SHARE * toxic.sum())) & (ratio >= EVIDENCE)
-    return found[enough], ratio[enough]
+    """Words and beginnings found in enough toxic documents, and how many times as common they are there.
+
+    Beginnings of each length, and whole words, never share a hash, so they are counted one after the other.
+    """
+    evidence, ratios = [], []
+    for column in hashes.T:
+        order = np.lexsort((documents, column))
+        value, document = column[order], documents[order]
+        once = np.ones(len(order), bool)
+        once[1:] = (value[1:] != value[:-1]) | (document[1:] != document[:-1])
+        del order
+        value, document = value[once], document[once]
+        first = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.zeros(0, int)
+        in_toxic = np.add.reduceat(toxic[document].astype(np.int64), first) if len(first) else np.zeros(0, int)
+        in_clean = np.diff(np.append(first, len(value))) - in_toxic
+        ratio = ((in_toxic + 0.5) / (toxic.sum() + 1)) / ((in_clean + 0.5) / ((~toxic).sum() + 1))
+        enough = (in_toxic >= max(LEAST_TOXIC, LEAST_SHARE * toxic.sum())) & (ratio >= EVIDENCE)
+        evidence.append(value[first[enough]])
+        ratios.append(ratio[enough])
+    evidence, ratios = np.concatenate(evidence), np.concatenate(ratios)
+    order = np.argsort(evidence)
+    return evidence[order], ratios[order]
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate ``parts``, freeing each one once it is copied."""
+    parts.reverse()
+    out = np.empty((sum(map(len, parts)), *parts[0].shape[1:]), parts[0].dtype)
+    at = 0
+    while parts:
+        part = parts.pop()
+        out[at:at + len(part)] = part
+        at += len(part)
+    return out
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, share: float, steps: int = 150) -> ToxicityModel:
@@ -186,7 +210,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, steps: int = 150) -> T
     if not hashes or toxic.all() or not toxic.any():
         odds = np.log(max(share, 1e-6) / max(1 - share, 1e-6))
         return ToxicityModel(Evidence(np.zeros(0, np.uint64)), np.zeros(0), 0.0, np.zeros((2, 2)), np.array([odds, 0, 0, 0]))
-    hashes, documents = np.concatenate(hashes), np.concatenate(documents)
+    hashes, documents = _joined(hashes), _joined(documents)
     family, of_toxic = _families(hashes[:, -1], documents, toxic)
     known, ratio = _rates(hashes, family[documents], of_toxic)
     evidence = Evidence(known)
