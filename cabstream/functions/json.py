@@ -1,8 +1,9 @@
-"""Typed field extraction from JSON payloads, done JVM-side with VARIANT.
+"""Typed fields from JSON payloads, done JVM-side.
 
 A payload is accepted only when it is exactly one JSON object (surrounding
 white space allowed). Keys match column names case-insensitively; a missing
 key, a JSON null or a value of the wrong JSON type makes only that field null.
+Where a key repeats, its last value counts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from cabstream.functions.time import epoch_ms_to_ntz
 JSON_WHITESPACE = " \t\n\r"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_KINDS = ("DOUBLE", "FLOAT")
+# Standard JSON only.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def utf8_text(value: Column) -> Column:
@@ -27,6 +30,22 @@ def trimmed_text(text: Column) -> Column:
     return F.btrim(text, F.lit(JSON_WHITESPACE))
 
 
+def plain_object_pattern(types: dict[str, T.DataType]) -> str:
+    """A pattern for compact objects whose values already have the right JSON type.
+
+    ``types`` gives the type of each key. Whole numbers have at most 18 digits
+    and measures at most 14 before the point, so none is out of range. Such an
+    object needs no other check, and one typed parse reads it.
+    """
+    kinds: dict[str, list[str]] = {}
+    for key, dtype in types.items():
+        value = {T.LongType: r"-?(?:0|[1-9][0-9]{0,17})", T.StringType: r'"[^"\\\x00-\x1f]*+"'}.get(
+            type(dtype), r"-?(?:0|[1-9][0-9]{0,13})(?:\.[0-9]{1,20})?")
+        kinds.setdefault(value, []).append(key)
+    pairs = "|".join(f'"(?:{"|".join(keys)})":(?:null|{value})' for value, keys in kinds.items())
+    return rf"^\{{(?:(?:{pairs})(?:,(?=\")|(?=\}}$)))*+\}}$"
+
+
 def is_one_object(trimmed: Column) -> Column:
     """True when the trimmed text is exactly one JSON object and nothing else.
 
@@ -35,39 +54,20 @@ def is_one_object(trimmed: Column) -> Column:
     array of exactly one element; an unmatched ``]`` could close that array
     early, so text holding a ``]`` must also parse as the value of an object.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    one_element = as_array.isNotNull() & F.try_variant_get(as_array, "$[1]", "variant").isNull()
-    as_member = F.try_parse_json(F.concat(F.lit('{"_":'), trimmed, F.lit("}")))
-    closed = ~trimmed.contains("]") | as_member.isNotNull()
-    return trimmed.startswith("{") & trimmed.endswith("}") & one_element & closed
-
+    as_array = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", STRICT)
+    as_member = F.from_json(F.concat(F.lit('{"_":'), trimmed, F.lit("}")), "map<string,string>", STRICT)
+    closed = ~trimmed.contains("]") | (F.size(as_member) == 1)
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & (F.size(as_array) == 1) & closed, F.lit(False))
 
-def json_object(text: Column) -> Column:
-    """The payload as map<string, variant> when it is exactly one JSON object, else null."""
-    trimmed = trimmed_text(text)
-    parsed = F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>")
-    return F.when(is_one_object(trimmed), parsed)
 
+def json_object(trimmed: Column) -> Column:
+    """The object as map<string, variant>; the text must be exactly one JSON object."""
+    return F.from_json(trimmed, "map<string,variant>", STRICT)
 
-def canonical_keys(obj: Column, canonical: list[str]) -> Column:
-    """True when every key of ``obj`` is either spelled as in ``canonical`` or
-    not a case variant of any of them, so direct lookups by spelling suffice."""
-    lowered = [c.lower() for c in canonical]
-    return F.forall(F.map_keys(obj), lambda k: k.isin(*canonical) | ~F.lower(k).isin(*lowered))
 
-
-def field(obj: Column, name: str, canonical: list[str], direct: Column | None = None) -> Column:
-    """The variant under the key that equals ``name`` ignoring case.
-
-    Messages normally use the producer's spelling, so those are looked up
-    directly; only an object carrying another spelling of a known key pays for
-    the case-insensitive scan. ``direct`` is ``canonical_keys(obj, canonical)``,
-    computed once per row by the caller.
-    """
-    direct = canonical_keys(obj, canonical) if direct is None else direct
-    scan = F.get(F.map_values(F.map_filter(obj, lambda k, _v: F.lower(k) == F.lit(name.lower()))), 0)
-    exact = next(c for c in canonical if c.lower() == name.lower())
-    return F.when(direct, obj.getItem(exact)).otherwise(scan)
+def field(obj: Column, name: str) -> Column:
+    """The variant under the last key that equals ``name`` ignoring case."""
+    return F.try_element_at(F.map_values(F.map_filter(obj, lambda k, _v: F.lower(k) == F.lit(name.lower()))), F.lit(-1))
 
 
 def kind_of(x: Column) -> Column:
@@ -77,12 +77,12 @@ def kind_of(x: Column) -> Column:
 
 def as_bigint(x: Column, kind: Column) -> Column:
     """A JSON number with an integral value, as bigint; anything else is null."""
+    exact = F.try_variant_get(x, "$", "decimal(38,18)")
     as_double = F.try_variant_get(x, "$", "double")
-    integral = kind.isin(*INTEGER_KINDS) | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
-    integral_double = kind.isin(*FLOAT_KINDS) & ((as_double % F.lit(1.0)) == F.lit(0.0))
     return (
-        F.when(integral, F.try_variant_get(x, "$", "bigint"))
-        .when(integral_double, as_double.try_cast("bigint"))
+        F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(x, "$", "bigint"))
+        .when(kind.startswith("DECIMAL(") & (exact % 1 == 0), exact.try_cast("bigint"))
+        .when(kind.isin(*FLOAT_KINDS) & (as_double % 1 == 0), as_double.try_cast("bigint"))
     )
 
 
@@ -97,11 +97,6 @@ def as_string(x: Column, kind: Column) -> Column:
     return F.when(kind == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
 
 
-def as_epoch_ms_time(x: Column, kind: Column) -> Column:
-    """Integral epoch milliseconds as UTC wall time."""
-    return epoch_ms_to_ntz(as_bigint(x, kind))
-
-
 def typed(x: Column, kind: Column, dtype: T.DataType) -> Column:
     """The variant ``x`` of JSON type ``kind`` as ``dtype``, or null when it does not convert."""
     if isinstance(dtype, T.LongType):
@@ -111,5 +106,5 @@ def typed(x: Column, kind: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return as_string(x, kind)
     if isinstance(dtype, T.TimestampNTZType):
-        return as_epoch_ms_time(x, kind)
+        return epoch_ms_to_ntz(as_bigint(x, kind))
     raise TypeError(f"no JSON conversion for {dtype}")

@@ -38,14 +38,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
 
 
-def minutes(n: int) -> Column:
-    return F.expr(f"INTERVAL '{int(n)}' MINUTE")
-
-
-def hours(n: int) -> Column:
-    return F.expr(f"INTERVAL '{int(n)}' HOUR")
-
-
 def span(value: dt.timedelta) -> Column:
     """A day-time interval literal for a timedelta (microsecond precision)."""
     micros = int(value / dt.timedelta(microseconds=1))

@@ -18,24 +18,18 @@ def tumble(df: DataFrame, ts: str, size: str) -> DataFrame:
 
 
 def fare_windows(trips: DataFrame, size: str = "1 minute", suffix: str = "min") -> DataFrame:
-    """Per pickup window: mean of non-null fares and number of rides (null fares count)."""
+    """Per pickup window: mean of non-null fares and number of rides (null fares count).
+
+    The exact decimal sum is divided in double, as a decimal mean is cut after a few places.
+    """
+    fares = F.count("fare_amount")
     windowed = tumble(trips, PICKUP, size)
     return windowed.groupBy("window_start", "window_end").agg(
-        F.avg("fare_amount").cast("double").alias(f"avg_fare_amount_per_{suffix}"),
+        F.when(fares > 0, F.sum("fare_amount").cast("double") / fares).alias(f"avg_fare_amount_per_{suffix}"),
         F.count(F.lit(1)).alias(f"num_rides_per_{suffix}"),
     ).select(f"avg_fare_amount_per_{suffix}", f"num_rides_per_{suffix}", "window_start", "window_end")
 
 
-def fare_window_partials(trips: DataFrame, size: str = "1 minute") -> DataFrame:
-    """Mergeable per-window state: fare sum, non-null fare count and ride count."""
-    windowed = tumble(trips, PICKUP, size)
-    return windowed.groupBy("window_start", "window_end").agg(
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fare_n"),
-        F.count(F.lit(1)).alias("rides"),
-    )
-
-
 def trip_seconds(df: DataFrame) -> DataFrame:
     return df.withColumn("trip_s", seconds_between(F.col(PICKUP), F.col(DROPOFF)))
 
@@ -54,27 +48,17 @@ def pair_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
-def pair_partials(enriched: DataFrame) -> DataFrame:
-    """Mergeable per-pair state: sum, non-null count, min, max of trip seconds, and trips."""
-    return trip_seconds(enriched).groupBy("pickup_zone", "dropoff_zone").agg(
-        F.sum("trip_s").alias("sum_s"),
-        F.count("trip_s").alias("n_s"),
-        F.min("trip_s").alias("min_s"),
-        F.max("trip_s").alias("max_s"),
-        F.count(F.lit(1)).alias("num_trips"),
-    )
-
-
 def slowest_pairs(stats: DataFrame, with_count: bool = False) -> DataFrame:
     """Pairs whose average equals the greatest non-null average; ties kept.
 
-    The greatest average is a one-row table joined back by broadcast, so the
-    pair statistics are planned once and their shuffle can be shared by both
-    sides, instead of being computed again after a round trip to the driver.
+    Pairs are gathered by their average and the first group is unpacked, so the
+    statistics are computed once and never compared with a second computation.
+    There are at most as many pairs as the square of the number of zones.
     """
-    top = F.broadcast(stats.agg(F.max("avg_s").alias("_top")))
     cols = ["pickup_zone", "dropoff_zone", "avg_s"] + (["num_trips"] if with_count else [])
-    return stats.join(top, stats["avg_s"] == top["_top"]).select(*cols)
+    ties = stats.where(F.col("avg_s").isNotNull()).groupBy(F.col("avg_s").alias("_avg")).agg(
+        F.collect_list(F.struct(*cols)).alias("_pairs"))
+    return ties.orderBy(F.desc("_avg")).limit(1).select(F.inline("_pairs"))
 
 
 def anomalous_pairs(stats: DataFrame, factor: float = 10.0) -> DataFrame:

@@ -14,11 +14,14 @@ MAIN_AIRPORT_BOROUGH = "Eastholm"
 MAIN_AIRPORT_ZONE = "Kestrel Airport"
 
 
-def clock(as_of: dt.datetime | str | Column) -> Column:
+def clock(as_of: dt.datetime | str | Column | None) -> Column:
+    """The given time, or the current one in the session's time zone."""
+    if as_of is None:
+        return F.localtimestamp()
     return as_of if isinstance(as_of, Column) else ntz_literal(as_of)
 
 
-def after(df: DataFrame, ts: str, as_of: dt.datetime | str | Column, window: dt.timedelta,
+def after(df: DataFrame, ts: str, as_of: dt.datetime | str | Column | None, window: dt.timedelta,
           inclusive: bool = False) -> DataFrame:
     """Rows whose ``ts`` is after ``as_of - window``; there is no upper bound."""
     edge = clock(as_of) - span(window)

@@ -5,24 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The zone dimension has one row per city zone; a table far beyond this is not
-# a zone dimension and is joined by shuffle instead of being broadcast.
-MAX_BROADCAST_ZONES = 100_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
-    """Mark ``small`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the side is
-    returned unmarked and Spark plans a shuffle join (AQE may still broadcast
-    it if its runtime size turns out small).
-    """
-    if small.isStreaming:
-        return small
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
 
 def zone_lookup(zones: DataFrame, prefix: str, columns: tuple[str, ...] = ("zone",)) -> DataFrame:
     """Zone rows keyed by a bigint id, with columns renamed ``<prefix>_<column>``."""
@@ -40,7 +22,7 @@ def join_zone(trips: DataFrame, zones: DataFrame, role: str,
     each requested zone column.
     """
     key = {"pickup": "pulocationid", "dropoff": "dolocationid"}[role]
-    lookup = bounded_broadcast(zone_lookup(zones, role, columns))
+    lookup = zone_lookup(zones, role, columns)
     joined = trips.join(lookup, F.col(key) == F.col(f"{role}_location_id"), "inner")
     return joined.drop(f"{role}_location_id")
 

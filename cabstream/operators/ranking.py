@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstream.config import job_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``: each partition keeps its own top k and
@@ -36,19 +38,20 @@ def trip_order(distance: str = "trip_distance") -> list[Column]:
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, 3 ... without gaps in ``order``, without a one-task window.
 
-    The sort range-partitions the rows and sorts each partition, and
-    ``monotonically_increasing_id`` then rises with the sort order inside each
+    The rows are sorted once and stored with their partition and their place in
+    it: ``monotonically_increasing_id`` rises with the sort order inside each
     partition, its low 33 bits counting rows from zero. A table with one row
-    per partition (broadcast) supplies the number of rows in all earlier
-    partitions. The range exchange is shared by both uses of the sorted rows,
-    so the data is shuffled once.
+    per partition then supplies the number of rows in all earlier partitions.
+    Both read the same stored rows, so they agree on where partitions end.
     """
+    spark, path = df.sparkSession, job_dir(df.sparkSession, "sorted")
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    tagged.write.parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.select(*[F.col(f"`{c}`") for c in df.columns],
-                           (F.col("_offset") + local + F.lit(1)).cast("int").alias(name))
+    return stored.join(F.broadcast(offsets), "_part").select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + local + F.lit(1)).cast("int").alias(name))

@@ -18,16 +18,13 @@ from cabstream.sources.messages import (
     reject_trip_messages)
 from cabstream.sources.tables import read_table, table_path
 from cabstream.sources.trips import (
-    bounded_backfill, first_rows_in_file_order, rebase_trip_times,
-    scan_trip_parquet as scan_trips)
+    rebase_trip_times, scan_trip_parquet as scan_trips)
 from cabstream.sources.zones import load_zone_dimension, scan_zone_parquet
 
-# The clock the March 2025 recent-trip reports are pinned to, so reruns reproduce.
+# The clock the March 2025 recent-trip reports are pinned to, so reruns reproduce. None stands for the current time.
 REPORT_CLOCK = "2025-03-14 18:00:00"
 # The send time a replay of the historical file is anchored to.
 REPLAY_ANCHOR = "2025-04-02 12:00:00"
-# Size of the historical load.
-BACKFILL_ROWS = 100_000
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +41,16 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Ingest -------------------------------------------------------------------------
 
-def zone_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the zone dimension table with the zone file, lower-case column names."""
-    target = f"{job_dir(spark, 'zone_dimension')}/taxi_zone"
-    return load_zone_dimension(spark, table_path(data_dir, "taxi_zone"), target)
+def zone_dimension_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the zone dimension table at ``target``, by default in a folder of this run, with the zone file."""
+    return load_zone_dimension(spark, table_path(data_dir, "taxi_zone"),
+                               target or f"{job_dir(spark, 'zone_dimension')}/taxi_zone")
 
 
 def scan_trip_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trips(spark, data_dir)
 
 
-def bounded_backfill_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_backfill(spark, table_path(data_dir, "trip_records"), BACKFILL_ROWS)
-
-
 def rebase_trip_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebase_trip_times(_trips(spark, data_dir), REPLAY_ANCHOR)
 
@@ -68,11 +61,10 @@ def _publish_and_read(spark: SparkSession, messages: DataFrame, name: str) -> Da
     return read_messages(spark, topic).select("partition", F.col("value").cast("string").alias("value"))
 
 
-def historical_trip_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the first 100,000 historical trips, times unchanged, to the trip topic."""
+def historical_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every historical trip, times unchanged, to the trip topic."""
     raw = spark.read.parquet(table_path(data_dir, "trip_records"))
-    return _publish_and_read(spark, encode_trip_json(first_rows_in_file_order(raw, BACKFILL_ROWS)),
-                             "historical_backfill")
+    return _publish_and_read(spark, encode_trip_json(raw), "historical_load")
 
 
 def live_trip_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +97,16 @@ def demo_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Views ---------------------------------------------------------------------------
 
-def latest_1min_trip_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.latest_1min_trip_data(_trips(spark, data_dir), _zones(spark, data_dir), REPORT_CLOCK)
+def latest_1min_trip_data(spark: SparkSession, data_dir: str, as_of: views.Clock = REPORT_CLOCK) -> DataFrame:
+    return views.latest_1min_trip_data(_trips(spark, data_dir), _zones(spark, data_dir), as_of)
 
 
-def recent_dropoffs_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.recent_dropoffs_raw(_trips(spark, data_dir), REPORT_CLOCK)
+def recent_dropoffs_raw(spark: SparkSession, data_dir: str, as_of: views.Clock = REPORT_CLOCK) -> DataFrame:
+    return views.recent_dropoffs_raw(_trips(spark, data_dir), as_of)
 
 
-def recent_trips_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.recent_trips_latest_first(_trips(spark, data_dir), _zones(spark, data_dir), REPORT_CLOCK)
+def recent_trips_latest_first(spark: SparkSession, data_dir: str, as_of: views.Clock = REPORT_CLOCK) -> DataFrame:
+    return views.recent_trips_latest_first(_trips(spark, data_dir), _zones(spark, data_dir), as_of)
 
 
 def airport_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +138,12 @@ def enrich_trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.enrich_trips_with_zones(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
-def busiest_zones_1_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.busiest_zones_1_min(_trips(spark, data_dir), _zones(spark, data_dir), REPORT_CLOCK)
+def busiest_zones_1_min(spark: SparkSession, data_dir: str, as_of: views.Clock = REPORT_CLOCK) -> DataFrame:
+    return views.busiest_zones_1_min(_trips(spark, data_dir), _zones(spark, data_dir), as_of)
 
 
-def longest_trip_1_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.longest_trip_1_min(_trips(spark, data_dir), _zones(spark, data_dir), REPORT_CLOCK)
+def longest_trip_1_min(spark: SparkSession, data_dir: str, as_of: views.Clock = REPORT_CLOCK) -> DataFrame:
+    return views.longest_trip_1_min(_trips(spark, data_dir), _zones(spark, data_dir), as_of)
 
 
 def top_dropoff_zones_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +204,8 @@ def avg_fare_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_fare_sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.keyed_on_measures(_fare_change_log(spark, data_dir))
+    """Append the change log to its sink, then keep one row for each pair of measures in it."""
+    return views.keyed_on_measures(avg_fare_change_log(spark, data_dir))
 
 
 def avg_fare_sink_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

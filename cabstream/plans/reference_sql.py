@@ -68,8 +68,6 @@ AIRPORT_ZONES = "WITH" + BASE + "\nSELECT * FROM zones WHERE zone LIKE '%Airport
 
 SCAN_TRIP_PARQUET = "WITH" + BASE + "\nSELECT * FROM trips"
 
-BOUNDED_BACKFILL_TRIPS = "WITH" + BASE + "\nSELECT * FROM (SELECT * FROM trips LIMIT 100000)"
-
 REBASE_TRIP_TIMES = "WITH" + BASE + """
 SELECT vendorid,
        TIMESTAMP '2025-04-02 12:00:00' - (tpep_dropoff_datetime - tpep_pickup_datetime) AS tpep_pickup_datetime,

@@ -16,7 +16,7 @@ from cabstream.operators.aggregates import (
     anomalous_pairs, fare_change_log, fare_windows, pair_stats, slowest_pairs)
 from cabstream.operators.filters import (
     MAIN_AIRPORT_BOROUGH, MAIN_AIRPORT_ZONE, after, airport_zones, zone_named)
-from cabstream.operators.joins import bounded_broadcast, join_both_zones, join_zone
+from cabstream.operators.joins import join_both_zones, join_zone
 from cabstream.operators.ranking import count_top_k, top_k, trip_order, with_position
 from cabstream.schemas import DROPOFF, PICKUP, TRIP_NAMES
 from cabstream.sources.messages import decode_trip_messages
@@ -26,7 +26,7 @@ FIVE_MINUTES = dt.timedelta(minutes=5)
 ONE_HOUR = dt.timedelta(hours=1)
 SEVENTEEN_HOURS = dt.timedelta(hours=17)
 
-Clock = dt.datetime | str | Column
+Clock = dt.datetime | str | Column | None
 
 
 # Recent trips ---------------------------------------------------------------
@@ -99,7 +99,7 @@ def airport_pu(trips: DataFrame, zones: DataFrame, borough: str = MAIN_AIRPORT_B
                zone: str = MAIN_AIRPORT_ZONE) -> DataFrame:
     """Pickups at the main airport zone: pickup time and zone id."""
     ids = zone_named(zones, borough, zone).select(F.col("location_id").cast("long").alias("_id"))
-    joined = trips.join(bounded_broadcast(ids), F.col("pulocationid") == F.col("_id"))
+    joined = trips.join(ids, F.col("pulocationid") == F.col("_id"))
     return joined.select(PICKUP, "pulocationid")
 
 

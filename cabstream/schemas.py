@@ -36,16 +36,6 @@ TRIP_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRIP_COLUMNS])
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
-# Zone dimension after loading: file header names lower-cased.
-ZONE_SCHEMA = T.StructType(
-    [
-        T.StructField("location_id", T.IntegerType(), True),
-        T.StructField("borough", T.StringType(), True),
-        T.StructField("zone", T.StringType(), True),
-        T.StructField("service_zone", T.StringType(), True),
-    ]
-)
-
 # Header of the zone file as delivered.
 ZONE_FILE_SCHEMA = T.StructType(
     [

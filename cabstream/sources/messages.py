@@ -7,15 +7,13 @@ for it, so the same decoding serves both.
 
 from __future__ import annotations
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstream.functions.json import (
-    field, is_one_object, json_object, kind_of, trimmed_text, typed, utf8_text)
+    field, is_one_object, json_object, kind_of, plain_object_pattern, trimmed_text, typed, utf8_text)
 from cabstream.functions.time import epoch_ms_to_ntz, ntz_to_epoch_ms
-from cabstream.operators.partitioning import spread
 from cabstream.schemas import MESSAGE_SCHEMA, TRIP_COLUMNS
 from cabstream.sources.tables import stream_glob
 
@@ -64,8 +62,8 @@ def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The stored topic as a table, spread over the cluster if it has few partitions."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
+    """The stored topic as a table."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -88,59 +86,34 @@ def _wire_type(dtype: T.DataType) -> T.DataType:
     return T.LongType() if isinstance(dtype, T.TimestampNTZType) else dtype
 
 
-# Producer key spelling with the JSON type of each key, for the fast path.
+# Producer key spelling with the JSON type of each key.
 FAST_SCHEMA = T.StructType([T.StructField(key, _wire_type(dtype), True)
                             for key, (_, dtype) in zip(SOURCE_KEYS, TRIP_COLUMNS)])
+# Messages as the producer writes them, with its one key beyond the trip schema.
+PLAIN_MESSAGE = plain_object_pattern({f.name: f.dataType for f in FAST_SCHEMA} | {"cbd_congestion_fee": T.DoubleType()})
 
 
 def _from_wire(value: Column, dtype: T.DataType) -> Column:
     return epoch_ms_to_ntz(value) if isinstance(dtype, T.TimestampNTZType) else value
 
 
-_EXACT_FIELDS: dict[int, list[Column]] = {}
+def decode_objects(texts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Typed trip columns from those trimmed payloads ``_text`` that are one JSON object.
 
-
-def _exact_fields() -> list[Column]:
-    """Per-field variant conversions from ``_obj``, matching keys ignoring case.
-
-    Only objects known to carry another spelling of a key come here, so each
-    field scans the keys rather than trying the producer's spelling first.
-    The expressions take thousands of calls to assemble, so they are built
-    once per Spark context and reused by every decode, batch or micro-batch.
-    """
-    context = id(SparkContext._active_spark_context)
-    if context not in _EXACT_FIELDS:
-        obj = F.col("_obj")
-        out = []
-        for name, dtype in TRIP_COLUMNS:
-            value = field(obj, name, SOURCE_KEYS, F.lit(False))
-            out.append(typed(value, kind_of(value), dtype))
-        _EXACT_FIELDS.clear()
-        _EXACT_FIELDS[context] = out
-    return _EXACT_FIELDS[context]
-
-
-def decode_objects(objects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Typed trip columns from the trimmed payload text ``_text`` of valid objects.
-
-    The fast path reads every field with one ``from_json`` under the
-    producer's key spelling: a JSON parse in the JVM with no per-field work,
-    where a missing key, a JSON null or a value of the wrong JSON type gives
-    null for that field alone. An object that carries another spelling of a
-    known key (``vendorid`` for ``VendorID``) is decoded field by field
-    through VARIANT lookups that match keys ignoring case; only such rows pay
-    for that path.
+    Messages as the producer writes them are told by one pattern and read by one
+    typed parse. Only others are checked and decoded field by field through
+    VARIANT, which keeps each value's JSON type and matches keys ignoring case.
     """
-    lowered = [key.lower() for key in SOURCE_KEYS]
-    direct = F.forall(F.json_object_keys(F.col("_text")),
-                      lambda k: k.isin(*SOURCE_KEYS) | ~F.lower(k).isin(*lowered))
-    fast = objects.select(*keep, "_text", F.from_json(F.col("_text"), FAST_SCHEMA).alias("_fast"))
-    flagged = fast.select(*keep, "_fast", F.when(~direct, json_object(F.col("_text"))).alias("_obj"))
-    exact = _exact_fields()
-    cols = [F.when(F.col("_obj").isNull(), _from_wire(F.col(f"_fast.`{key}`"), dtype))
-            .otherwise(slow).alias(name)
-            for key, (name, dtype), slow in zip(SOURCE_KEYS, TRIP_COLUMNS, exact)]
-    return flagged.select(*keep, *cols)
+    text = F.col("_text")
+    plain = text.rlike(PLAIN_MESSAGE)
+    read = texts.where(plain | is_one_object(text)).select(
+        *keep, F.when(plain, F.from_json(text, FAST_SCHEMA)).alias("_fast"), F.when(~plain, json_object(text)).alias("_obj"))
+    cols = []
+    for key, (name, dtype) in zip(SOURCE_KEYS, TRIP_COLUMNS):
+        value = field(F.col("_obj"), name)
+        cols.append(F.when(F.col("_obj").isNull(), _from_wire(F.col(f"_fast.`{key}`"), dtype))
+                    .otherwise(typed(value, kind_of(value), dtype)).alias(name))
+    return read.select(*keep, *cols)
 
 
 def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -151,13 +124,14 @@ def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partitio
     in front of the 19 trip columns.
     """
     texts = messages.select(*keep, trimmed_text(utf8_text(F.col("value"))).alias("_text"))
-    return decode_objects(texts.where(is_one_object(F.col("_text"))), keep)
+    return decode_objects(texts, keep)
 
 
 def reject_trip_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not exactly one JSON object, with the payload as text."""
     texts = messages.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value"))
-    return texts.where(~is_one_object(trimmed_text(F.col("value"))))
+    trimmed = trimmed_text(F.col("value"))
+    return texts.where(F.coalesce(~(trimmed.rlike(PLAIN_MESSAGE) | is_one_object(trimmed)), F.lit(True)))
 
 
 def split_trip_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,14 +1,16 @@
-"""Historical trip files: schema normalisation, bounded backfill and time rebasing."""
+"""Historical trip files: schema normalisation and time rebasing."""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstream.functions.time import ntz_literal
-from cabstream.schemas import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_NAMES
+from cabstream.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 
 
 def normalize_trips(raw: DataFrame) -> DataFrame:
@@ -31,33 +33,20 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
 
 
 def scan_trip_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read historical trip Parquet (a file, folder or glob) into the trip schema."""
-    return normalize_trips(spark.read.option("mergeSchema", "true").parquet(path))
+    """Read historical trip Parquet (a file, folder or glob) into the trip schema.
 
-
-def first_rows_in_file_order(raw: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows of a file-backed DataFrame: files by name, then row position.
-
-    Each file's rows are counted once and turned into a start offset, a table
-    with one row per file that is broadcast; every row then tests its own
-    global position, so the cut needs no sort of the data and no single task.
+    Files may miss columns. Where a column's type differs between files, such as
+    int and bigint ids, each layout is read and converted on its own.
     """
-    meta = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                      F.col("_metadata.row_index").alias("_row"))
-    per_file = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    ordered = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(ordered), F.lit(0)).alias("_start"))
-    taken = (
-        meta.join(F.broadcast(offsets.where(F.col("_start") < F.lit(n))), "_file")
-        .where(F.col("_start") + F.col("_row") < F.lit(n))
-    )
-    return taken.orderBy("_file", "_row").drop("_file", "_row", "_start")
-
-
-def bounded_backfill(spark: SparkSession, path: str, n: int = 100_000) -> DataFrame:
-    """The historical load: the first ``n`` trips in file order, times unchanged."""
-    raw = spark.read.option("mergeSchema", "true").parquet(path)
-    return normalize_trips(first_rows_in_file_order(raw, n))
+    try:
+        return normalize_trips(spark.read.option("mergeSchema", "true").parquet(path))
+    except Py4JJavaError as mixed:
+        if "CANNOT_MERGE_SCHEMAS" not in str(mixed.java_exception):
+            raise
+    layouts: dict[str, list[str]] = {}
+    for file in spark.read.parquet(path).inputFiles():
+        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return reduce(DataFrame.unionByName, (normalize_trips(spark.read.parquet(*files)) for files in layouts.values()))
 
 
 def rebase_trip_times(trips: DataFrame, anchor: dt.datetime | str | Column) -> DataFrame:
@@ -70,7 +59,3 @@ def rebase_trip_times(trips: DataFrame, anchor: dt.datetime | str | Column) -> D
     duration = F.col(DROPOFF) - F.col(PICKUP)
     out = trips.withColumns({PICKUP: at - duration, DROPOFF: at})
     return out.select(*[c for c in trips.columns])
-
-
-def trip_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRIP_NAMES)

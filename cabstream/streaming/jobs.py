@@ -179,14 +179,15 @@ def _read_airport_totals(state: State) -> DataFrame:
     return state["counts"].select("cnt", F.col("pickup_zone").alias("zone"))
 
 
-def airport_pickups_backfill_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_pickups_backfill_follow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the topic, then start the airport pickup count over the stored trip table.
 
     The count reads the stored table as a stream, so the rows already stored
-    form its first batch and later appends follow; its own checkpoint lets it
-    restart without counting a trip twice.
+    form its first batch and later appends follow. Given the ``root`` of an
+    earlier run, both streams resume from their own checkpoints: only new
+    messages are stored, and no trip is counted twice.
     """
-    root = job_dir(spark, "airport_pickups_backfill_follow")
+    root = root or job_dir(spark, "airport_pickups_backfill_follow")
     table = f"{root}/trips"
     zones = scan_zone_parquet(spark, table_path(data_dir, "taxi_zone"))
     _run(start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/ingest"))
@@ -277,22 +278,26 @@ def export_feed(board: DataFrame, target: str) -> DataFrame:
     return board.sparkSession.read.schema(board.schema).json(target)
 
 
-def busiest_zones_feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+def busiest_zones_feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Refresh the export of the busiest zones at ``target``, by default a folder of this run."""
     view, zones = _recent_view(spark, data_dir, "busiest_zones_feed", options)
     board = M.read_busiest_zones_1_min(view.state(), zones)
     ranked = with_position(board, [F.desc("last_1_min_dropoff_cnt"), F.asc_nulls_first("dropoff_zone")],
                            "rank")
     return export_feed(ranked.select("rank", "dropoff_zone", "last_1_min_dropoff_cnt"),
-                       f"{view.root}/feed")
+                       target or f"{view.root}/feed")
 
 
-def longest_trips_feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
+def longest_trips_feed(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Refresh the export of the longest trips at ``target``, by default a folder of this run."""
     view, zones = _recent_view(spark, data_dir, "longest_trips_feed", options)
     board = M.read_longest_trip_1_min(view.state(), zones)
     ranked = with_position(board, trip_order(), "rank")
     return export_feed(ranked.select("rank", "tpep_pickup_datetime", "tpep_dropoff_datetime",
                                      "pickup_zone", "dropoff_zone", "trip_distance"),
-                       f"{view.root}/feed")
+                       target or f"{view.root}/feed")
 
 
 # Views relative to the newest event of another kind --------------------------------------------------------
@@ -350,6 +355,10 @@ def stream_zone_pair_anomalies(spark: SparkSession, data_dir: str, options: dict
 
 # Per-minute fare windows -------------------------------------------------------------------------------------------
 
+FARE_CHANGES = ("avg_fare_amount_per_min double, num_rides_per_min bigint, "
+                "window_start timestamp_ntz, window_end timestamp_ntz")
+
+
 def _fare_changes_step(state: State | None, batch: DataFrame, _batch_id: int) -> State:
     return {"changes": batch}
 
@@ -373,7 +382,7 @@ def start_fare_windows(spark: SparkSession, trips: DataFrame, root: str,
 
 
 def current_fare_windows(store: SnapshotStore) -> DataFrame:
-    changes = store.appended_rows("changes")
+    changes = store.appended_rows("changes", FARE_CHANGES)
     cols = ["avg_fare_amount_per_min", "num_rides_per_min", "window_end"]
     newest = changes.groupBy("window_start").agg(
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("_w"))

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstream.operators.partitioning import spread
-
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
@@ -37,47 +35,25 @@ class SnapshotStore:
     Parts named in ``appended`` are not replaced per version but grow: each
     batch's rows go to ``<root>/<part>/batch_id=<N>``, overwritten whole when
     batch N is replayed, and readers see the batches up to the newest commit.
+
+    Versions are never removed, so a reader may hold one for any time. Old ones
+    can go by the storage's own expiry rules once no reader needs them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, appended: tuple[str, ...] = (),
-                 keep: int = 3, compact_every: int = 50):
+    def __init__(self, spark: SparkSession, root: str, appended: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
         self.appended = appended
-        self.keep = max(keep, 2)
-        self.compact_every = compact_every
-        # Version folders and commit markers written by this store in this run,
-        # the only files it ever removes.
-        self._versions: list[str] = []
-        self._markers: list[str] = []
 
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self.log)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def _delete(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-    def _retire(self) -> None:
-        """Remove this run's version folders beyond the newest ``keep``, and fold
-        this run's commit markers into one file every ``compact_every`` commits,
-        so a long-running stream keeps a bounded number of files."""
-        while len(self._versions) > self.keep:
-            self._delete(self._versions.pop(0))
-        if len(self._markers) < self.compact_every:
-            return
-        newest = self._commits().orderBy(F.desc("version")).limit(self.keep)
-        folded = f"{self.log}/c-{uuid.uuid4().hex}"
-        newest.coalesce(1).write.mode("errorifexists").json(folded)
-        for marker in self._markers:
-            self._delete(marker)
-        self._markers = [folded]
-
     def latest_path(self, before: int | None = None) -> str | None:
         """Folder of the newest committed version, or of the newest below ``before``."""
         commits = self._commits()
@@ -92,12 +68,13 @@ class SnapshotStore:
         commits = self._commits()
         return None if commits is None else scalar(commits.agg(F.max("version")))
 
-    def appended_rows(self, name: str) -> DataFrame | None:
-        """All committed rows of the appended part ``name``, with their ``batch_id``."""
+    def appended_rows(self, name: str, schema: str) -> DataFrame:
+        """All committed rows of the appended part ``name``, with their ``batch_id``; none before the first commit."""
+        schema = f"{schema}, batch_id bigint"
         version = self.latest_version()
         if version is None:
-            return None
-        rows = self.spark.read.parquet(f"{self.root}/{name}")
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
         return rows.where(F.col("batch_id") <= F.lit(version))
 
     def read(self, before: int | None = None) -> State | None:
@@ -120,9 +97,6 @@ class SnapshotStore:
         marker_path = f"{self.log}/m{version:012d}-{uuid.uuid4().hex}"
         marker = self.spark.createDataFrame([(int(version), path)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(marker_path)
-        self._versions.append(path)
-        self._markers.append(marker_path)
-        self._retire()
         return path
 
 
@@ -145,14 +119,12 @@ def maintain(source: DataFrame, store: SnapshotStore, step: Step, checkpoint: st
              prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run ``step(previous_state, batch, batch_id)`` per micro-batch and commit its result.
 
-    A micro-batch with fewer partitions than the cluster has cores is spread
-    first, then ``prepare`` (such as decoding) runs on it, and the result is
-    cached for the step, which usually reads it more than once (a maximum,
-    then a filter or merge).
+    ``prepare`` (such as decoding) runs on each micro-batch first, and the
+    result is cached for the step, which usually reads it more than once (a
+    maximum, then a filter or merge).
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         if prepare is not None:
             batch = prepare(batch)
         batch = batch.persist()

@@ -10,7 +10,6 @@ BATCH_VIEWS = {
     "zone_dimension_load": (jobs.zone_dimension_load, sql.ZONE_DIMENSION),
     "airport_zones": (jobs.airport_zones, sql.AIRPORT_ZONES),
     "scan_trip_parquet": (jobs.scan_trip_parquet, sql.SCAN_TRIP_PARQUET),
-    "bounded_backfill_trips": (jobs.bounded_backfill_trips, sql.BOUNDED_BACKFILL_TRIPS),
     "rebase_trip_times": (jobs.rebase_trip_times_job, sql.REBASE_TRIP_TIMES),
     "decode_trip_messages": (jobs.decode_trip_messages, sql.DECODE_TRIP_MESSAGES),
     "trip_message_rejects": (jobs.trip_message_rejects, sql.TRIP_MESSAGE_REJECTS),

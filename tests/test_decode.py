@@ -61,6 +61,18 @@ def test_fields_convert_by_json_type(messages):
     assert rows[9].vendorid == 4
 
 
+def test_numbers_and_strings_keep_their_json_type(spark):
+    # Made-up payloads for the test.
+    payloads = [b'{"VendorID":2.0,"fare_amount":"12.5","store_and_fwd_flag":7}',
+                b'{"VendorID":1,"VendorID":3}', b'{"store_and_fwd_flag":{"a":1},"fare_amount":1e1}']
+    messages = spark.createDataFrame([(0, i, T0, p) for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
+    rows = {r.offset: r for r in decode_trip_messages(messages).collect()}
+    assert (rows[0].vendorid, rows[0].fare_amount, rows[0].store_and_fwd_flag) == (2, None, None)
+    assert rows[1].vendorid == 3
+    assert (rows[2].store_and_fwd_flag, rows[2].fare_amount) == (None, decimal.Decimal(10))
+    assert reject_trip_messages(messages).count() == 0
+
+
 def test_rejects_keep_text_with_replacement(messages):
     bad = {r.offset: r.value for r in reject_trip_messages(messages).collect()}
     assert bad[4] == ""

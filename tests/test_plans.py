@@ -1,6 +1,9 @@
 """Physical plans: zone lookups broadcast, filters and columns reach the scan,
 top-k avoids a global sort, and nothing runs through a Python UDF."""
 
+from pyspark.sql import functions as F
+
+from cabstream.operators.ranking import with_position
 from cabstream.plans import jobs
 
 
@@ -32,3 +35,23 @@ def test_no_python_udf_in_any_view(spark, data_root):
                 jobs.recent_trips_latest_first, jobs.busiest_pickup_zones_17h):
         plan = _plan(job(spark, data_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_slowest_pairs_scan_trips_once(spark, data_root):
+    plan = _plan(jobs.slowest_zone_pair_count(spark, f"{data_root}/sf0.01"))
+    assert plan.count("ReadSchema: struct<tpep_pickup_datetime") == 1
+
+
+def test_positions_are_gap_free_over_many_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id", "pmod(xxhash64(id), 500) AS n")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = with_position(rows, [F.desc("n"), F.asc("id")]).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = sorted(got, key=lambda r: (-r.n, r.id))
+    assert [r.position for r in want] == list(range(1, 20_001))

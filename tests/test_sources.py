@@ -5,8 +5,10 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from cabstream.plans import jobs
 from cabstream.schemas import TRIP_NAMES, TRIP_SCHEMA
-from cabstream.sources.trips import bounded_backfill, normalize_trips, rebase_trip_times
+from cabstream.sources.messages import decode_trip_messages
+from cabstream.sources.trips import normalize_trips, rebase_trip_times, scan_trip_parquet
 from cabstream.sources.zones import load_zone_dimension, scan_zone_csv, scan_zone_parquet
 
 
@@ -49,13 +51,20 @@ def test_normalize_matches_names_ignoring_case_and_rounds(spark):
     assert shifted.tpep_pickup_datetime == dt.datetime(2025, 4, 2, 12, 1)
 
 
-def test_backfill_takes_first_rows_in_file_order(spark, scratch):
-    rows = spark.range(0, 30).select(F.col("id").alias("VendorID"),
-                                     F.lit(None).cast("timestamp_ntz").alias("tpep_pickup_datetime"))
-    folder = f"{scratch}/ordered_files"
-    for start in (0, 10, 20):
-        rows.where((F.col("VendorID") >= start) & (F.col("VendorID") < start + 10)).coalesce(1) \
-            .write.mode("append").parquet(f"{folder}/part{start:02d}")
-    taken = bounded_backfill(spark, f"{folder}/*", 15).select("vendorid").collect()
-    assert sorted(r.vendorid for r in taken) == list(range(15))
-    assert set(TRIP_NAMES) == set(bounded_backfill(spark, f"{folder}/*", 15).columns)
+def test_files_of_different_layouts_load_together(spark, scratch):
+    folder = f"{scratch}/mixed_layouts"
+    for kind, fare in (("int", "1.5D AS fare_amount"), ("bigint", "'Y' AS store_and_fwd_flag")):
+        spark.range(3).selectExpr(f"CAST(id AS {kind}) AS VendorID", fare).write.mode("append").parquet(folder)
+    trips = scan_trip_parquet(spark, folder)
+    assert trips.schema.names == TRIP_NAMES
+    assert sorted(r.vendorid for r in trips.collect()) == [0, 0, 1, 1, 2, 2]
+    assert trips.where("fare_amount = 1.5").count() == trips.where("store_and_fwd_flag = 'Y'").count() == 3
+
+
+def test_historical_load_publishes_every_trip(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/odd/trip_records.parquet")
+    published = jobs.historical_trip_load(spark, f"{data_root}/odd")
+    messages = published.select("partition", F.lit(0).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
+                                F.col("value").cast("binary").alias("value"))
+    back, expected = decode_trip_messages(messages, keep=()), normalize_trips(raw)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

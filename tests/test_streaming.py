@@ -15,6 +15,7 @@ from cabstream.schemas import TRIP_NAMES
 from cabstream.sources.messages import read_messages
 from cabstream.streaming import jobs as streams
 from cabstream.streaming import maintained as M
+from cabstream.streaming.snapshots import SnapshotStore
 from compare import duck, same_rows
 
 ONE_BATCH_PER_FILE = {"maxFilesPerTrigger": "1"}
@@ -128,7 +129,7 @@ def test_fare_change_stream_matches_hourly_log(spark, hourly, scratch):
     _, trips = streams._inputs(spark, hourly, ONE_BATCH_PER_FILE)
     query, store = streams.start_fare_windows(spark, trips, f"{scratch}/fare_stream")
     query.awaitTermination()
-    streamed = store.appended_rows("changes")
+    streamed = store.appended_rows("changes", streams.FARE_CHANGES)
     order = streamed.select("batch_id").distinct().orderBy("batch_id").collect()
     batch_rank = {r.batch_id: i for i, r in enumerate(order)}
     got = sorted((batch_rank[r.batch_id], r.window_start, r.num_rides_per_min, round(r.avg_fare_amount_per_min or -1, 6))
@@ -141,17 +142,36 @@ def test_fare_change_stream_matches_hourly_log(spark, hourly, scratch):
     assert got == want
 
 
-def test_store_keeps_a_bounded_number_of_files(spark, scratch):
-    import os
-
-    from cabstream.streaming.snapshots import SnapshotStore
-    root = f"{scratch}/bounded_store"
-    store = SnapshotStore(spark, root, keep=2, compact_every=4)
-    for version in range(10):
+def test_a_version_stays_readable_while_later_ones_are_committed(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/held_store")
+    store.commit(0, {"n": spark.range(1)})
+    held = store.read()["n"]
+    for version in range(1, 6):
         store.commit(version, {"n": spark.range(version + 1)})
-    assert store.read()["n"].count() == 10
-    assert store.read(before=9)["n"].count() == 9
-    versions = [d for d in os.listdir(root) if d.startswith("v")]
-    markers = os.listdir(f"{root}/_commits")
-    assert len(versions) == 2
-    assert len(markers) <= 4
+    assert held.count() == 1
+    assert store.read()["n"].count() == 6
+    assert store.read(before=5)["n"].count() == 5
+
+
+def test_airport_count_follows_later_messages(spark, hourly, scratch):
+    target_dir = f"{scratch}/follow"
+    spark.read.parquet(f"{hourly}/taxi_zone.parquet").write.parquet(f"{target_dir}/taxi_zone.parquet")
+    messages = spark.read.parquet(f"{hourly}/trip_messages.parquet")
+    early = F.hour("timestamp") < 14
+    root = f"{scratch}/follow_job"
+    _write_split(messages, f"{target_dir}/trip_messages.parquet", [early])
+    first = streams.airport_pickups_backfill_follow(spark, target_dir, root=root).agg(F.sum("cnt")).first()[0]
+    _write_split(messages, f"{target_dir}/trip_messages.parquet", [~early])
+    counts = streams.airport_pickups_backfill_follow(spark, target_dir, root=root)
+    _, expected = duck(hourly, sql.AIRPORT_PICKUPS_BACKFILL_FOLLOW)
+    ok, why = same_rows(counts.collect(), expected)
+    assert ok, why
+    assert first < counts.agg(F.sum("cnt")).first()[0]
+
+
+def test_fare_windows_of_a_topic_without_trips(spark, hourly, scratch):
+    folder = f"{scratch}/no_trips"
+    spark.read.parquet(f"{hourly}/taxi_zone.parquet").write.parquet(f"{folder}/taxi_zone.parquet")
+    spark.read.parquet(f"{hourly}/trip_messages.parquet").withColumn("value", F.lit(b"none")).write.parquet(
+        f"{folder}/trip_messages.parquet")
+    assert streams.stream_avg_fare_amt(spark, folder).count() == 0
