@@ -131,7 +131,10 @@ class ToxicityModel:
 
     def tag(self, hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Words with evidence and their probability of being toxic."""
-        word, which = self.evidence.find(hashes)
+        return self.weigh(*self.evidence.find(hashes), documents)
+
+    def weigh(self, word: np.ndarray, which: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same, given the words and their evidence."""
         seen = np.unique(word)
         places, chain = _chains(seen, documents)
         emission = self.bias + np.bincount(np.searchsorted(places, word), self.weights[which], len(places))
@@ -147,35 +150,53 @@ def _inputs(sums: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(sums)), np.log1p(sums), np.minimum(sums, 3.0), np.log1p(words)], axis=1)
 
 
-def _families(words: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number documents so that near copies mostly share a number; and the label of each number.
+def _hashed(texts: pa.Array, prefixes: tuple[int, ...] = (), rows: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words, and each word's text, for a few whole texts at a time."""
+    hasher = _hasher()
+    for first in range(0, len(texts), rows):
+        for row, data, offsets in text_chunks(texts.slice(first, rows)):
+            starts, _, hashes = hasher(data, prefixes)
+            yield hashes, (np.searchsorted(offsets, starts, "right") - 1 + row + first).astype(np.int32)
+
+
+def _families(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number documents so that near copies mostly share a number; the label of each number; and the documents' words.
 
     Copies share the least hash of their word pairs as often as they share pairs.
     Counted this way, the rare words of one much-copied document stay rare.
     """
-    least = np.full(len(toxic), np.iinfo(np.uint64).max)
-    same = documents[1:] == documents[:-1]
-    np.minimum.at(least, documents[1:][same], mix(words[:-1] * np.uint64(3) + words[1:])[same])
+    least, words = np.full(len(toxic), np.iinfo(np.uint64).max), np.zeros(len(toxic))
+    for hashes, documents in _hashed(texts):
+        same = documents[1:] == documents[:-1]
+        np.minimum.at(least, documents[1:][same], mix(hashes[:-1] * np.uint64(3) + hashes[1:])[same])
+        words += np.bincount(documents, minlength=len(toxic))
     keys = np.stack([least, toxic.astype(np.uint64)], axis=1)
     found, family = np.unique(keys, axis=0, return_inverse=True)
-    return family.ravel(), found[:, 1].astype(bool)
+    return family.ravel().astype(np.int32), found[:, 1].astype(bool), words
+
 
+def _distinct(hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a hash and a document once, ordered by hash."""
+    order = np.lexsort((documents, hashes))
+    hashes, documents = hashes[order], documents[order]
+    once = np.ones(len(order), bool)
+    once[1:] = (hashes[1:] != hashes[:-1]) | (documents[1:] != documents[:-1])
+    return hashes[once], documents[once]
 
-def _rates(hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _rates(texts: pa.Array, family: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words and beginnings found in enough toxic documents, and how many times as common they are there.
 
-    Beginnings of each length, and whole words, never share a hash, so they are counted one after the other.
+    Beginnings of each length, and whole words, never share a hash, so the texts
+    are read once for each, which keeps few hashes in memory.
     """
     evidence, ratios = [], []
-    for column in hashes.T:
-        order = np.lexsort((documents, column))
-        value, document = column[order], documents[order]
-        once = np.ones(len(order), bool)
-        once[1:] = (value[1:] != value[:-1]) | (document[1:] != document[:-1])
-        del order
-        value, document = value[once], document[once]
-        first = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.zeros(0, int)
-        in_toxic = np.add.reduceat(toxic[document].astype(np.int64), first) if len(first) else np.zeros(0, int)
+    for prefixes in (*((n,) for n in PREFIXES), ()):
+        pairs = [_distinct(hashes[:, 0] if prefixes else hashes, family[documents]) for hashes, documents in _hashed(texts, prefixes)]
+        value, document = _distinct(*(np.concatenate(x) for x in zip(*pairs, strict=True)))
+        del pairs
+        first = np.flatnonzero(np.append(True, value[1:] != value[:-1])[:len(value)])
+        in_toxic = np.add.reduceat(toxic[document].astype(np.int64), first) if len(first) else first
         in_clean = np.diff(np.append(first, len(value))) - in_toxic
         ratio = ((in_toxic + 0.5) / (toxic.sum() + 1)) / ((in_clean + 0.5) / ((~toxic).sum() + 1))
         enough = (in_toxic >= max(LEAST_TOXIC, LEAST_SHARE * toxic.sum())) & (ratio >= EVIDENCE)
@@ -186,35 +207,26 @@ def _rates(hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tupl
     return evidence[order], ratios[order]
 
 
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    """Concatenate ``parts``, freeing each one once it is copied."""
-    parts.reverse()
-    out = np.empty((sum(map(len, parts)), *parts[0].shape[1:]), parts[0].dtype)
-    at = 0
-    while parts:
-        part = parts.pop()
-        out[at:at + len(part)] = part
-        at += len(part)
-    return out
+def _found(texts: pa.Array, evidence: Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with evidence, which they have, and the text of every word."""
+    found, documents, before = [], [], 0
+    for hashes, document in _hashed(texts, PREFIXES):
+        word, which = evidence.find(hashes)
+        found.append((word + before, which))
+        documents.append(document)
+        before += len(document)
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), np.concatenate(documents)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, share: float, steps: int = 150) -> ToxicityModel:
     """Train on texts with labels; ``share`` is the share of toxic documents outside the sample."""
-    hasher, hashes, documents, words = _hasher(), [], [], np.zeros(len(toxic))
-    for row, data, offsets in text_chunks(texts):
-        starts, _, h = hasher(data, PREFIXES)
-        document = np.searchsorted(offsets, starts, "right") - 1 + row
-        hashes.append(h)
-        documents.append(document)
-        words += np.bincount(document, minlength=len(toxic))
-    if not hashes or toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any():
         odds = np.log(max(share, 1e-6) / max(1 - share, 1e-6))
         return ToxicityModel(Evidence(np.zeros(0, np.uint64)), np.zeros(0), 0.0, np.zeros((2, 2)), np.array([odds, 0, 0, 0]))
-    hashes, documents = _joined(hashes), _joined(documents)
-    family, of_toxic = _families(hashes[:, -1], documents, toxic)
-    known, ratio = _rates(hashes, family[documents], of_toxic)
+    family, of_toxic, words = _families(texts, toxic)
+    known, ratio = _rates(texts, family, of_toxic)
     evidence = Evidence(known)
-    word, which = evidence.find(hashes)
+    word, which, documents = _found(texts, evidence)
     places, chain = _chains(np.unique(word), documents)
     at = np.searchsorted(places, word)
     labels = np.zeros(len(places))
@@ -232,7 +244,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, steps: int = 150) -> T
         squares = [s + g * g for s, g in zip(squares, slopes, strict=True)]
         weights, bias, transition = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((weights, bias, transition), slopes, squares, strict=True))
     model = ToxicityModel(evidence, weights, float(bias), transition, np.zeros(4))
-    seen, found = model.tag(hashes, documents)
+    seen, found = model.weigh(word, which, documents)
     inputs = _inputs(np.bincount(documents[seen], found, len(toxic)), words)
     importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
     for _ in range(30):
