@@ -1,7 +1,7 @@
 """Judge URLs by rules that are found through their rarest word.
 
 A rule names a host, with all its subdomains, and the start of a path, in which
-``*`` stands for anything. Every rule is filed under that one of its words which
+``*`` stands for anything; it may also name words that a host has anywhere. Every rule is filed under that one of its words which
 is rarest among the URLs at hand. A URL looks up its own words, and only the
 rules filed there are tried as regular expressions.
 """
@@ -25,7 +25,11 @@ ALLOW, BLOCK = "allow", "block"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``host`` may be empty (any host); ``path`` is the start of a path, and ``*`` in it matches anything."""
+    """``host`` may be empty (any host), or words between two ``*``, which then stand as whole words anywhere in a host.
+
+    ``path`` is the start of a path. ``*`` in it matches anything, and ``^`` the end of a path segment, with or
+    without a file's ending.
+    """
 
     verdict: str
     host: str
@@ -37,8 +41,11 @@ class UrlRule:
 
     def expression(self) -> str:
         """A regular expression over host and path, written one after the other."""
-        host = rf"(?:[^/]*\.)?{re.escape(self.host)}" if self.host else r"[^/]*"
-        return host + ".*".join(map(re.escape, self.path.split("*")))
+        if len(self.host) > 2 and self.host[0] == self.host[-1] == "*":
+            host = rf"(?:[^/]*[^a-z0-9/])?{re.escape(self.host[1:-1])}(?:[^a-z0-9/][^/]*)?(?![^/])"
+        else:
+            host = rf"(?:[^/]*\.)?{re.escape(self.host)}" if self.host else r"[^/]*"
+        return host + "".join({"*": ".*", "^": r"(?:\.[A-Za-z0-9]+)?(?:/|\Z)"}.get(c, re.escape(c)) for c in self.path)
 
     def words(self) -> set[str]:
         """Words that every matching URL has as whole words."""
@@ -50,9 +57,14 @@ class UrlRule:
         return found
 
 
-#: Pages that hold no text of their own: adverts, shops, logins, gambling.
-UNWANTED = tuple(UrlRule(BLOCK, "", path) for path in (
-    "*/ads/", "*/adserver/", "*/banner/", "*/cart/", "*/casino/", "*/checkout/", "*/login/", "*/poker/", "*/porn/", "*/signup/"))
+#: Pages that hold no text of their own, by a segment of their path: adverts, shops, logins, gambling.
+UNWANTED_PATHS = ("ads", "adserver", "banner", "cart", "casino", "checkout", "login", "poker", "porn", "signup")
+#: Sites of that kind, by whole words of their host. Words that good sites use too count only with a second one.
+UNWANTED_HOSTS = (
+    "ads", "adserver", "adult-cams", "adult-dating", "adult-video", "adult-videos", "adult-x", "adult-xxx", "bets", "betting", "casino", "casinos",
+    "cheap-pills", "gambling", "link-farm", "poker", "porn", "spam-farm", "viagra", "xxx")
+UNWANTED = (*(UrlRule(BLOCK, "", f"*/{segment}^") for segment in UNWANTED_PATHS),
+            *(UrlRule(BLOCK, f"*{words}*", "") for words in UNWANTED_HOSTS))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:

@@ -26,11 +26,17 @@ def test_unwanted_patterns_only_decide_where_no_rule_fits(spark):
     assert [v for *_, v in judged(spark, ["http://a.org/x/casino/1", "http://a.com/x/casino/1", "http://a.org/casinos/"])] == ["block", "allow", "allow"]
 
 
+def test_unwanted_patterns_match_hosts_and_last_segments(spark):
+    unwanted = ["http://blog.adult-x.example.org/en/1", "http://casino.org", "http://my-casino.org:80/?a", "http://a.org/login", "http://a.org/b/cart.html?x=1"]
+    wanted = ["http://adult-education.org/", "http://casinova.org/", "http://a.org/casino-history", "http://a.org/logins", "http://a.org/x-cart"]
+    assert [v for *_, v in judged(spark, unwanted + wanted)] == ["block"] * 5 + ["allow"] * 5
+
+
 def test_index_finds_what_trying_all_rules_finds():
     rng = random.Random(4)
     parts = ["a", "b", "news", "shop", "x1", "de", "org"]
-    rules = [UrlRule(BLOCK, rng.choice(["", "org", "a.org", "x1.de"]), "/" + "/".join(rng.choice([*parts, "*", "ne*"]) for _ in range(rng.randrange(4))))
-             for _ in range(200)]
+    rules = [UrlRule(BLOCK, rng.choice(["", "org", "a.org", "x1.de", "*news*", "*a.b*"]),
+                     "/" + "/".join(rng.choice([*parts, "*", "ne*", "shop^"]) for _ in range(rng.randrange(4)))) for _ in range(200)]
     counts = {p: rng.randrange(9) for p in parts}
     index = RuleIndex(rules, counts)
     alone = [RuleIndex([r], {}).filed.popitem()[1][0] for r in rules]
