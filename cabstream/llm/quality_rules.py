@@ -2,8 +2,8 @@
 
 Fixed rules drop texts that are too short or mostly repetition. The others are
 relative: a quantile sketch of every measure is kept for each language and
-source, and a document fails when it lies far outside the middle half of its own
-group. Only built-in functions are used.
+source, and a document fails when it lies well beyond the tails of its own group.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from cabstream.llm.stored import store
 WHITE_SPACE = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-REACH = 4.0
-#: Relative measures, each with the least spread that its groups are taken to have.
+REACH = 3.0
+#: Relative measures, each with the share of a group that lies in either tail, and the least room beyond a tail.
+#: Repetition is rare in good text and mild where it occurs, so its tails are thin.
 MEASURES = {
-    "symbols_per_word": 0.1,
-    "duplicate_line_share": 0.15,
-    "repeated_word_share": 0.1,
-    "word_length": 1.5,
+    "symbols_per_word": (0.15, 0.01),
+    "duplicate_line_share": (0.05, 0.1),
+    "repeated_word_share": (0.05, 0.02),
+    "word_length": (0.15, 0.1),
 }
 
 
@@ -58,30 +59,30 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _ratios(measures: DataFrame) -> DataFrame:
+    """Add the relative measures. Symbols have their own, so they do not count for the length of words."""
     words = F.greatest("n_words", F.lit(1))
     return measures.withColumns({
         "symbols_per_word": F.col("n_symbols") / words,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / words,
-        "word_length": F.col("word_chars") / words,
+        "word_length": (F.col("word_chars") - F.col("n_symbols")) / words,
     })
 
 
 def group_limits(ratios: DataFrame, reach: float = REACH) -> DataFrame:
     """For each language and source, the range of every measure that counts as ordinary.
 
-    Quartiles come from mergeable sketches: each task sketches its own rows, and
-    only the sketches are moved. The range reaches ``reach`` times the distance
-    between the quartiles beyond them.
+    Quantiles come from mergeable sketches: each task sketches its own rows, and
+    only the sketches are moved. On either side, the range reaches ``reach`` times
+    the distance from the median to the tail beyond the tail.
     """
     sketches = ratios.where("n_words > 0").groupBy("lang", "source").agg(
         *(F.kll_sketch_agg_double(F.col(m), 400).alias(m) for m in MEASURES))
-    quartile = {m: [F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in (0.25, 0.75)] for m in MEASURES}
     limits = []
-    for m, least in MEASURES.items():
-        low, high = quartile[m]
-        room = reach * F.greatest(high - low, F.lit(least))
-        limits += [(low - room).alias(f"{m}_low"), (high + room).alias(f"{m}_high")]
+    for m, (tail, least) in MEASURES.items():
+        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in (tail, 0.5, 1 - tail))
+        limits += [(low - F.greatest(reach * (middle - low), F.lit(least))).alias(f"{m}_low"),
+                   (high + F.greatest(reach * (high - middle), F.lit(least))).alias(f"{m}_high")]
     return sketches.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
 
 

@@ -47,6 +47,14 @@ def test_thresholds_follow_language_and_source(documents):
     assert all(r.kept for i, r in found.items() if i not in (200, 202))
 
 
+def test_few_symbols_and_short_words_stand_out_in_clean_text(documents):
+    some_symbols = " ".join(w + "#" * (i % 6 == 0) for i, w in enumerate(prose(1).split()))
+    short_words = " ".join(w[:3] for w in prose(2).split())
+    rows = [*((i, prose(i), "en", "web") for i in range(60)), (100, some_symbols, "en", "web"), (101, short_words, "en", "web")]
+    found = {r.doc_id: r.failed for r in judge_quality(documents(*rows)).collect() if r.failed}
+    assert found == {100: ["symbols_per_word"], 101: ["word_length"]}
+
+
 def test_no_documents_and_extra_columns(documents):
     docs = documents((1, prose(3), "en", "web"), (1, prose(3), "en", "web"))
     assert judge_quality(docs.where("false")).count() == 0
