@@ -3,8 +3,10 @@
 Strict patterns find well-formed e-mail addresses, IP addresses, card numbers
 and phone numbers, which always count. Looser patterns propose more spans, which
 may overlap: disguised or unusual forms, and secret keys. Boosted trees, given a
-span's form and the words before it, decide on those. The trees learn from spans
-whose nature is plain: strict ones, and proposals that fail a check.
+span's form and surroundings, decide on those that pass their kind's check. The
+trees learn from spans whose nature is plain: personal data in its own place, also
+disguised, against the same forms where they mean something else, such as columns of
+numbers, web addresses, order numbers and digests.
 """
 
 from __future__ import annotations
@@ -55,6 +57,12 @@ _CUES = {
 }
 _ASSIGNED = re.compile(r"(?:token|key|secret|password|credential)s?[\"']?\s*[:=]\s*[\"']?$", re.I)
 
+_OTHER = re.compile(r"(?:order|invoice|isbn|serial|part|version|release|commit|digest|checksum|sha-?[0-9]*|md5|hash|=)(?: (?:no\.?|number|id))?\s?[:#]?\s?$", re.I)
+_IN_URL = re.compile(r"://\S*$")
+_NUMERIC = "0123456789 \t\r\n()+.,;|-"
+#: Digits right before and after a span from which on it is part of a column or table of numbers.
+COLUMN = 30
+
 Span = tuple[int, int, int]
 
 
@@ -110,6 +118,13 @@ def _entropy(found: str) -> float:
     return -sum(n / len(found) * math.log2(n / len(found)) for n in Counter(found).values())
 
 
+def _digits_around(text: str, span: Span) -> int:
+    """How many digits stand next to a span with no word between, up to 60 characters away."""
+    before, after = text[max(0, span[0] - 60):span[0]], text[span[2]:span[2] + 60]
+    near = before[len(before.rstrip(_NUMERIC)):] + after[:len(after) - len(after.lstrip(_NUMERIC))]
+    return sum(c.isdigit() for c in near)
+
+
 def features(text: str, span: Span) -> list[float]:
     """A span's form and context as numbers."""
     start, number, end = span
@@ -118,16 +133,39 @@ def features(text: str, span: Span) -> list[float]:
     digits = sum(groups)
     return [number, end - start, digits, digits / len(found), len(groups), groups[0], groups[-1], max(groups),
             sum(c.isupper() for c in found) / len(found), sum(not c.isalnum() for c in found), _entropy(found),
-            valid(KINDS[number], found), found[0] in "+(", before[-1:] in ("\"", "'", ":", "="),
-            bool(_CUES[KINDS[number]].search(before)), bool(_ASSIGNED.search(before)), bool(re.search(r"[0-9]\s?$", before))]
+            found[0] in "+(", before[-1:] in ("\"", "'", ":", "="),
+            bool(_CUES[KINDS[number]].search(before)), bool(_ASSIGNED.search(before)), bool(_OTHER.search(before)),
+            bool(_IN_URL.search(text[max(0, start - 200):start])), _digits_around(text, span)]
 
 
 def _label(text: str, span: Span, strict: set[Span]) -> int | None:
-    """1 for plain cases, 0 for failed checks, None for what the trees are to decide."""
-    kind, found = KINDS[span[1]], text[span[0]:span[2]]
-    if span in strict or kind == "secret" and valid(kind, found) and _ASSIGNED.search(text[max(0, span[0] - 40):span[0]]):
+    """1 for plain personal data, 0 for valid forms whose place rules it out, None for what the trees are to decide."""
+    kind, found, before = KINDS[span[1]], text[span[0]:span[2]], text[max(0, span[0] - 200):span[0]]
+    if not valid(kind, found):
+        return None
+    if span in strict or kind == "secret" and _ASSIGNED.search(before[-40:]):
         return 1
-    return None if valid(kind, found) else 0
+    return 0 if _OTHER.search(before[-40:]) or _IN_URL.search(before) or _digits_around(text, span) >= COLUMN else None
+
+
+def _variants(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
+    """Plain personal data again, disguised or beside more of it, and its form in places that rule personal data out.
+
+    Both have the same forms, so that the place decides. Yields text, span and label.
+    """
+    start, number, end = span
+    kind, found, before, after = KINDS[number], text[start:end], text[max(0, start - 200):start], text[end:end + 60]
+    loose = {"email": found.replace("@", " [at] "), "ip": found.replace(".", "[.]"), "phone": found.lstrip("+")}.get(kind, found)
+    places = [(before, loose, after, 1), ("https://www.example.com/item/", loose.replace(" ", "-"), "/view", 0)]
+    if kind == "secret":
+        places += [(before, found * 8, after, 1), ("https://api.example.com/v1?token=", found, after, 1)]
+    else:
+        places += [(before, found, f" {found}{after}", 1), (f"{before}{found} ", found, after, 1)]
+    if kind in ("card", "phone"):
+        places += [(f"{loose} " * left, loose, f" {loose}" * (5 - left), 0) for left in (0, 2, 5)]
+    places += [(f"{before}{word} ", loose, after, 0) for word in (("commit", "sha256:") if kind == "secret" else ("order no.", "version"))]
+    for left, form, right, label in places:
+        yield left + form + right, (len(left), number, len(left) + len(form)), label
 
 
 @dataclass
@@ -159,12 +197,14 @@ def fit_detector(texts: list[str]) -> Detector:
     rows, labels, kinds, held = [], [], [], []
     for i, text in enumerate(texts):
         strict = set(strict_spans(text))
-        for span in {*proposals(text), *strict}:
+        for span in sorted({*proposals(text), *strict}):
             label = _label(text, span, strict)
-            if label is not None:
-                rows.append(features(text, span))
-                labels.append(label)
-                kinds.append(span[1])
+            if label is None:
+                continue
+            for where, case, answer in [(text, span, label), *(_variants(text, span) if label else ())]:
+                rows.append(features(where, case))
+                labels.append(answer)
+                kinds.append(case[1])
                 held.append(i % 3 == 0)
     labels, kinds, held = np.array(labels), np.array(kinds), np.array(held, bool)
     never = [math.inf] * len(KINDS)

@@ -55,6 +55,16 @@ def test_trees_add_secrets_and_keep_strict_spans(documents):
     assert redacted(text, detector) == 'The server had secret_key = "<secret>" and <email> in it.'
 
 
+def test_trees_reject_valid_forms_where_they_are_no_personal_data():
+    """The phone numbers, paths and digests are made up for the test."""
+    detector = fit_detector(sample())
+    for text in ("\n".join(f"202 555 {1000 + i} 303 444 {2000 + i}" for i in range(9)),
+                 "See https://www.example.com/archive/2024/05/17/a-long-story-about-7-towns for more.",
+                 "Fixed in commit 7f5790b897549d620aedfc0705a565f96e3741e8 today."):
+        assert redacted(text, detector) == text
+    assert redacted("You can call 202 555 1234 or write to jo [at] mail.example today.", detector) == "You can call <phone> or write to <email> today."
+
+
 def test_overlapping_spans_are_redacted_once():
     never = Detector(None, [2.0] * len(KINDS))
     assert redacted("at +4111 1111 1111 1111 now", never).count("<") == 1
