@@ -40,13 +40,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-#: Loose forms. Each begins at the edge of a word and has a bounded length.
+#: Loose forms. Each begins at the edge of a word. All have a bounded length but secrets, which are whole runs of one class.
 _LOOSE = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?(?:@|[\[(]at[\])]) ?[\w-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{1,63}){1,5}"),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3}(?![\w.]*[0-9])"),
     "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ._-]{0,2}[0-9]{2,6}){2,4}(?![0-9])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-]*[0-9])"),
-    "secret": re.compile(r"(?<![\w/+=-])[A-Za-z0-9_/+=-]{20,200}(?![\w/+=-])"),
+    "secret": re.compile(r"(?<![\w/+=-])[A-Za-z0-9_/+=-]{20,}+(?![\w/+=-])"),
 }
 _CUES = {
     "email": re.compile(r"mail|contact|write|@", re.I),

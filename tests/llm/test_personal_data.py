@@ -4,7 +4,7 @@ import random
 import re
 
 from cabstream.llm import personal_data
-from cabstream.llm.personal_data import KINDS, Detector, find_personal_data, fit_detector, luhn, redacted, strict_spans
+from cabstream.llm.personal_data import _LOOSE, KINDS, Detector, find_personal_data, fit_detector, luhn, redacted, strict_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -65,6 +65,14 @@ def test_trees_reject_valid_forms_where_they_are_no_personal_data():
     assert redacted("You can call 202 555 1234 or write to jo [at] mail.example today.", detector) == "You can call <phone> or write to <email> today."
 
 
+def test_long_secrets_are_redacted_whole():
+    """The keys are made up for the test."""
+    detector, rng = fit_detector(sample()), random.Random(5)
+    for size in (200, 201, 1700, 50_000):
+        key = "".join(rng.choices("abcdefghijkABCDEFGH0123456789+/", k=size))
+        assert redacted(f'It had private_key = "{key}" in it.', detector) == 'It had private_key = "<secret>" in it.'
+
+
 def test_overlapping_spans_are_redacted_once():
     never = Detector(None, [2.0] * len(KINDS))
     assert redacted("at +4111 1111 1111 1111 now", never).count("<") == 1
@@ -78,3 +86,5 @@ def test_training_takes_repeated_rows_and_no_rows(documents):
 def test_long_runs_take_linear_time():
     for run in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1 " * 100_000, "a.b" * 100_000 + "@"):
         strict_spans(run)
+    for run in ("a" * 300_000 + "é", "a1/" * 100_000 + "é"):
+        assert not _LOOSE["secret"].search(run)
