@@ -423,7 +423,7 @@ def stream_demo_latest_by_key(spark: SparkSession, data_dir: str, options: dict[
 
 # Rebuild after a zone reload ----------------------------------------------------------------------------------------------
 
-# Each maintained family: how to build its step from the zones, and its main state part.
+# Each family that keeps its state per batch: how to build its step from the zones, and its main state part.
 REBUILT_VIEWS: dict[str, tuple[Callable[[DataFrame], Step], str]] = {
     "total_airport_pickups": (_airport_totals_step, "counts"),
     "zone_pair_trip_times": (M.zone_pairs_step, "pairs"),
@@ -437,7 +437,7 @@ REBUILT_VIEWS: dict[str, tuple[Callable[[DataFrame], Step], str]] = {
 
 
 def rebuild_views(spark: SparkSession, trips_table: str, zones: DataFrame, root: str) -> dict[str, MaintainedView]:
-    """Rebuild every maintained trip view from the stored trip table, each under a fresh checkpoint."""
+    """Rebuild the views of REBUILT_VIEWS from the stored trip table, each under a fresh checkpoint."""
     built = {}
     for name, (make_step, _main) in REBUILT_VIEWS.items():
         appended = ("pickups",) if name == "airport_layers" else ()
@@ -446,23 +446,36 @@ def rebuild_views(spark: SparkSession, trips_table: str, zones: DataFrame, root:
     return built
 
 
+def rebuild_tables(spark: SparkSession, trips_table: str, zones: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Rebuild the tables that grow with each trip, enriched trips and airport pickups, in fresh folders."""
+    built = {}
+    for name, start, view in (("enrich_trips_with_zones", start_enrich, views.enrich_trips_with_zones),
+                              ("airport_pu", start_airport_pu, views.airport_pu)):
+        target = f"{root}/{name}/rows"
+        _run(start(stored_trip_stream(spark, trips_table), zones, target, f"{root}/{name}/checkpoint"))
+        built[name] = spark.read.schema(view(_empty_trips(spark), zones).schema).parquet(target)
+    return built
+
+
 def zone_reload_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the zone dimension, then rebuild the maintained views over the stored trips.
+    """Reload the zone dimension, then rebuild every maintained trip view over the stored trips.
 
     Returns one row per rebuilt view: its name, the committed version it now
-    serves and the number of rows in its main state part.
+    serves (null for tables that only grow) and the number of rows in its main
+    state part or table.
     """
     root = job_dir(spark, "zone_reload_rebuild")
     zones = load_zone_dimension(spark, table_path(data_dir, "taxi_zone"), f"{root}/taxi_zone")
     table = f"{root}/trips"
     _run(start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/ingest"))
     built = rebuild_views(spark, table, zones, f"{root}/views")
-    summaries = []
-    for name, view in built.items():
-        main = REBUILT_VIEWS[name][1]
-        version = view.store.latest_version()
-        summaries.append(view.state()[main].agg(F.count(F.lit(1)).alias("state_rows")).select(
-            F.lit(name).alias("view"), F.lit(version).cast("long").alias("version"), "state_rows"))
+    parts = [(name, view.store.latest_version(), view.state()[REBUILT_VIEWS[name][1]]) for name, view in built.items()]
+    query, fares = start_fare_windows(spark, stored_trip_stream(spark, table), f"{root}/views/avg_fare_amt")
+    _run(query)
+    parts.append(("avg_fare_amt", fares.latest_version(), current_fare_windows(fares)))
+    parts += [(name, None, rows) for name, rows in rebuild_tables(spark, table, zones, f"{root}/views").items()]
+    summaries = [rows.agg(F.count(F.lit(1)).alias("state_rows")).select(
+        F.lit(name).alias("view"), F.lit(version).cast("long").alias("version"), "state_rows") for name, version, rows in parts]
     result = summaries[0]
     for more in summaries[1:]:
         result = result.unionByName(more)

@@ -13,6 +13,7 @@ from cabstream.plans import reference_sql as sql
 from cabstream.plans import views
 from cabstream.schemas import TRIP_NAMES
 from cabstream.sources.messages import read_messages
+from cabstream.sources.zones import scan_zone_parquet
 from cabstream.streaming import jobs as streams
 from cabstream.streaming import maintained as M
 from cabstream.streaming.snapshots import SnapshotStore
@@ -175,3 +176,19 @@ def test_fare_windows_of_a_topic_without_trips(spark, hourly, scratch):
     spark.read.parquet(f"{hourly}/trip_messages.parquet").withColumn("value", F.lit(b"none")).write.parquet(
         f"{folder}/trip_messages.parquet")
     assert streams.stream_avg_fare_amt(spark, folder).count() == 0
+
+
+def test_zone_reload_rebuilds_fares_and_growing_tables(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    rows = {r.view: r.state_rows for r in streams.zone_reload_rebuild(spark, odd).collect()}
+    assert rows["enrich_trips_with_zones"] == streams.stream_enrich_trips(spark, odd).count() > 0
+    assert rows["airport_pu"] == streams.stream_airport_pu(spark, odd).count()
+    assert rows["avg_fare_amt"] == streams.stream_avg_fare_amt(spark, odd).count() > 0
+
+
+def test_rebuilt_enriched_trips_have_the_new_zone_names(spark, data_root, scratch):
+    odd, root = f"{data_root}/odd", f"{scratch}/renamed"
+    streams.trip_stream_ingest(spark, odd, root=root)
+    zones = scan_zone_parquet(spark, f"{odd}/taxi_zone.parquet").withColumn("zone", F.concat(F.lit("new "), "zone"))
+    names = streams.rebuild_tables(spark, f"{root}/trips", zones, f"{root}/views")["enrich_trips_with_zones"].select("pickup_zone").distinct()
+    assert {r[0][:4] for r in names.where("pickup_zone is not null").collect()} == {"new "}
