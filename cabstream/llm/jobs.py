@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstream.llm import archives, mixing, near_duplicates, packing, personal_data, quality_rules, toxicity, url_rules, vector_search, weak_labels
+from cabstream.llm import (
+    archives, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_lines, toxicity, url_rules, vector_search, weak_labels, whitening)
 from cabstream.llm.tokens import read_tokenizer
 from cabstream.llm.url_rules import ALLOW, BLOCK, UrlRule
 from cabstream.sources.tables import read_table
@@ -102,3 +103,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     _, scorer = weak_labels.train(docs)
     return weak_labels.score_quality(docs, scorer).select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's share of each of the 32 strongest components, with what the components explain."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        kind = vectors.schema["vec_id"].dataType.simpleString()
+        return spark.createDataFrame([], f"vec_id {kind}, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    entries = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*(F.lit(float(share)) for share in model.explained))
+    return entries.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", explained[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"))
+
+
+def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses to others with the same long lines, and a digest of what stays."""
+    docs = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
