@@ -43,7 +43,7 @@ def plain_object_pattern(types: dict[str, T.DataType]) -> str:
             type(dtype), r"-?(?:0|[1-9][0-9]{0,13})(?:\.[0-9]{1,20})?")
         kinds.setdefault(value, []).append(key)
     pairs = "|".join(f'"(?:{"|".join(keys)})":(?:null|{value})' for value, keys in kinds.items())
-    return rf"^\{{(?:(?:{pairs})(?:,(?=\")|(?=\}}$)))*+\}}$"
+    return rf"^\{{(?:(?:{pairs})(?:,(?=\")|(?=\}}\z)))*+\}}\z"
 
 
 def is_one_object(trimmed: Column) -> Column:
@@ -61,7 +61,7 @@ def is_one_object(trimmed: Column) -> Column:
 
 
 def json_object(trimmed: Column) -> Column:
-    """The object as map<string, variant>; the text must be exactly one JSON object."""
+    """The object as map<string, variant>; the text must be exactly one JSON object. Null if an object in it repeats a key."""
     return F.from_json(trimmed, "map<string,variant>", STRICT)
 
 

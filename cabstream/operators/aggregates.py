@@ -17,17 +17,19 @@ def tumble(df: DataFrame, ts: str, size: str) -> DataFrame:
         {"window_start": w.start, "window_end": w.end})
 
 
-def fare_windows(trips: DataFrame, size: str = "1 minute", suffix: str = "min") -> DataFrame:
+def fare_windows(trips: DataFrame, size: str = "1 minute", suffix: str = "min", newest: str | None = None) -> DataFrame:
     """Per pickup window: mean of non-null fares and number of rides (null fares count).
 
     The exact decimal sum is divided in double, as a decimal mean is cut after a few places.
+    ``newest`` names a column whose greatest value in the window is added.
     """
     fares = F.count("fare_amount")
     windowed = tumble(trips, PICKUP, size)
+    more = [] if newest is None else [F.max(newest).alias(newest)]
     return windowed.groupBy("window_start", "window_end").agg(
         F.when(fares > 0, F.sum("fare_amount").cast("double") / fares).alias(f"avg_fare_amount_per_{suffix}"),
-        F.count(F.lit(1)).alias(f"num_rides_per_{suffix}"),
-    ).select(f"avg_fare_amount_per_{suffix}", f"num_rides_per_{suffix}", "window_start", "window_end")
+        F.count(F.lit(1)).alias(f"num_rides_per_{suffix}"), *more,
+    ).select(f"avg_fare_amount_per_{suffix}", f"num_rides_per_{suffix}", "window_start", "window_end", *([newest] if newest else []))
 
 
 def trip_seconds(df: DataFrame) -> DataFrame:

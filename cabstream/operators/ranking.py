@@ -35,7 +35,7 @@ def trip_order(distance: str = "trip_distance") -> list[Column]:
     ]
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", dtype: str = "int") -> DataFrame:
     """Number rows 1, 2, 3 ... without gaps in ``order``, without a one-task window.
 
     The rows are sorted once and stored with their partition and their place in
@@ -54,4 +54,18 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return stored.join(F.broadcast(offsets), "_part").select(
-        *[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + local + F.lit(1)).cast("int").alias(name))
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + local + F.lit(1)).cast(dtype).alias(name))
+
+
+def group_medians(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+    """The exact median of the non-null values of each group: the middle one, or the mean of the middle two.
+
+    All values are sorted once over many tasks, so a group with a large share of
+    the rows is spread over several. The groups themselves must be few: a row for
+    each is broadcast to pick the middle positions.
+    """
+    placed = with_position(df.where(F.col(value).isNotNull()).select(group, value), [F.asc(group), F.asc(value)], "_at", "bigint")
+    places = placed.groupBy(F.col(group).alias("_of")).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    middle = F.col("_first") + F.col("_last")
+    either = F.col("_at").isin(F.floor(middle / 2), F.ceil(middle / 2))
+    return placed.join(F.broadcast(places), F.col(group).eqNullSafe(F.col("_of")) & either).groupBy(group).agg(F.avg(value).alias(name))

@@ -20,6 +20,8 @@ from cabstream.sources.tables import read_table, table_path
 from cabstream.sources.trips import (
     rebase_trip_times, scan_trip_parquet as scan_trips)
 from cabstream.sources.zones import load_zone_dimension, scan_zone_parquet
+from cabstream.streaming.fares import fare_sink
+from cabstream.streaming.sinks import latest_by_key
 
 # The clock the March 2025 recent-trip reports are pinned to, so reruns reproduce. None stands for the current time.
 REPORT_CLOCK = "2025-03-14 18:00:00"
@@ -55,22 +57,12 @@ def rebase_trip_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebase_trip_times(_trips(spark, data_dir), REPLAY_ANCHOR)
 
 
-def _publish_and_read(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame:
-    topic = f"{job_dir(spark, name)}/trip_topic"
-    publish_messages(messages, topic)
-    return read_messages(spark, topic).select("partition", F.col("value").cast("string").alias("value"))
-
-
-def historical_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every historical trip, times unchanged, to the trip topic."""
-    raw = spark.read.parquet(table_path(data_dir, "trip_records"))
-    return _publish_and_read(spark, encode_trip_json(raw), "historical_load")
-
-
 def live_trip_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every historical trip as a live message ending at the replay anchor."""
     raw = spark.read.parquet(table_path(data_dir, "trip_records"))
-    return _publish_and_read(spark, encode_trip_json(rebase_trip_times(raw, REPLAY_ANCHOR)), "live_replay")
+    topic = f"{job_dir(spark, 'live_replay')}/trip_topic"
+    publish_messages(encode_trip_json(rebase_trip_times(raw, REPLAY_ANCHOR)), topic)
+    return read_messages(spark, topic).select("partition", F.col("value").cast("string").alias("value"))
 
 
 def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +82,11 @@ def ingested_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cnt"))
 
 
+def live_view_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.live_view_misses(_messages(spark, data_dir))
+
+
 def demo_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cabstream.streaming.sinks import latest_by_key
     return latest_by_key(read_table(spark, data_dir, "demo_test"))
 
 
@@ -196,17 +191,30 @@ def _fare_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.avg_fare_change_log(views.hourly_batches(_messages(spark, data_dir)))
 
 
-def avg_fare_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the change log of the per-minute fare windows to its sink and return the sink."""
-    target = f"{job_dir(spark, 'avg_fare_change_log')}/sink"
-    _fare_change_log(spark, data_dir).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+def avg_fare_change_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the change log of the per-minute fare windows to its sink and return the sink.
+
+    Each hour's changes have their own folder in ``target``. Hours that are
+    delivered again replace their equal, so a second run adds nothing.
+    """
+    log = _fare_change_log(spark, data_dir)
+    target = target or f"{job_dir(spark, 'avg_fare_change_log')}/sink"
+    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_start").parquet(target)
+    return spark.read.schema(log.schema).parquet(target)
+
+
+def _fare_sink(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Append the change log to the keyed fare sink, compact it and return its rows."""
+    sink = fare_sink(spark, job_dir(spark, name))
+    sink.append(_fare_change_log(spark, data_dir), 0)
+    sink.compact()
+    return sink.read().select("avg_fare_amount_per_min", "num_rides_per_min")
 
 
 def avg_fare_sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the change log to its sink, then keep one row for each pair of measures in it."""
-    return views.keyed_on_measures(avg_fare_change_log(spark, data_dir))
+    """The compacted fare sink: one row for each pair of measures that was ever delivered."""
+    return _fare_sink(spark, data_dir, "avg_fare_sink_table")
 
 
 def avg_fare_sink_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.measure_extremes(views.keyed_on_measures(_fare_change_log(spark, data_dir)))
+    return views.measure_extremes(_fare_sink(spark, data_dir, "avg_fare_sink_extremes"))

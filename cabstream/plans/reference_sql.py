@@ -290,3 +290,31 @@ SELECT max(avg_fare_amount_per_min) AS max_avg_fare, min(avg_fare_amount_per_min
 FROM (SELECT DISTINCT avg_fare_amount_per_min, num_rides_per_min FROM log)""")
 
 STREAM_DEMO_LATEST_BY_KEY = DEMO_LATEST_BY_KEY
+STREAM_FARE_CHANGE_LOG = AVG_FARE_CHANGE_LOG
+
+# The stored history has its times in whole milliseconds.
+HISTORICAL_TRIP_LOAD = "WITH" + BASE + """
+SELECT * REPLACE (date_trunc('millisecond', tpep_pickup_datetime) AS tpep_pickup_datetime,
+                  date_trunc('millisecond', tpep_dropoff_datetime) AS tpep_dropoff_datetime) FROM trips"""
+
+# One message for each different payload.
+REPLAY_FREE_TRIP_TABLE = "WITH" + DECODED.replace("FROM trip_messages", "FROM (SELECT DISTINCT ON (value) * FROM trip_messages)") + f"""
+SELECT {TRIP_COLUMNS} FROM trips"""
+
+# Live trips beside the averages of the trip history.
+LIVE_TRIP_TIME_ALERTS = "WITH" + DECODED + f""",
+history AS (SELECT * FROM ({"WITH" + BASE + PAIRS_CTE + PAIR_TIMES_BODY}) WHERE avg_s > 0)
+SELECT t."partition", t."offset", pz.zone AS pickup_zone, dz.zone AS dropoff_zone, t.tpep_pickup_datetime, t.tpep_dropoff_datetime,
+       t.s AS trip_s, h.avg_s
+FROM (SELECT *, (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1000000.0 AS s FROM trips) t
+JOIN zones pz ON t.pulocationid = pz.location_id JOIN zones dz ON t.dolocationid = dz.location_id
+JOIN history h ON pz.zone IS NOT DISTINCT FROM h.pickup_zone AND dz.zone IS NOT DISTINCT FROM h.dropoff_zone
+WHERE t.s >= 10 * h.avg_s"""
+
+LIVE_VIEW_MISSES = "WITH" + DECODED + """,
+late AS (SELECT date_trunc('hour', "timestamp") AS hour_start, epoch_us("timestamp") - epoch_us(tpep_dropoff_datetime) AS d,
+                epoch_us("timestamp") - epoch_us(tpep_pickup_datetime) AS p FROM trips)
+SELECT hour_start, count(*) AS num_trips, count(*) FILTER (WHERE d IS NULL OR d >= 60000000) AS missed_last_minute,
+       count(*) FILTER (WHERE p IS NULL OR p >= 300000000) AS missed_longest,
+       median(d) / 1000000.0 AS median_delay_s, max(d) / 1000000.0 AS max_delay_s
+FROM late GROUP BY hour_start"""

@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstream.functions.time import EPOCH
 from cabstream.operators.aggregates import (
     anomalous_pairs, fare_change_log, fare_windows, pair_stats, slowest_pairs)
 from cabstream.operators.filters import (
     MAIN_AIRPORT_BOROUGH, MAIN_AIRPORT_ZONE, after, airport_zones, zone_named)
 from cabstream.operators.joins import join_both_zones, join_zone
-from cabstream.operators.ranking import count_top_k, top_k, trip_order, with_position
+from cabstream.operators.ranking import count_top_k, group_medians, top_k, trip_order, with_position
 from cabstream.schemas import DROPOFF, PICKUP, TRIP_NAMES
 from cabstream.sources.messages import decode_trip_messages
 
@@ -209,11 +210,32 @@ def avg_fare_change_log(batched_trips: DataFrame) -> DataFrame:
     return log.select("avg_fare_amount_per_min", "num_rides_per_min", "batch_start")
 
 
-def keyed_on_measures(change_log: DataFrame) -> DataFrame:
-    """The keyed fare target: one row per distinct (average, rides) pair; nulls are equal."""
-    return change_log.select("avg_fare_amount_per_min", "num_rides_per_min").distinct()
-
-
 def measure_extremes(keyed: DataFrame) -> DataFrame:
     return keyed.agg(F.max("avg_fare_amount_per_min").alias("max_avg_fare"),
                      F.min("avg_fare_amount_per_min").alias("min_avg_fare"))
+
+
+# Delays of the topic ----------------------------------------------------------------------------------
+
+def live_view_misses(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival (UTC): trips, those too late for the recent-trip views, and the median and greatest delay.
+
+    A trip's delay is its broker time minus its dropoff. It misses the last-minute view if it ended a minute or more
+    before it arrived, and the longest-trips view if it began five minutes or more before; so does one without the time.
+    """
+    trips = decode_trip_messages(messages.select("timestamp", "value"), keep=("timestamp",))
+    arrival = F.unix_micros("timestamp")
+
+    def since(ts: str) -> Column:
+        return arrival - F.timestamp_diff("MICROSECOND", F.expr(EPOCH), F.col(ts))
+
+    def missed(ts: str, span: dt.timedelta) -> Column:
+        return F.count_if(F.coalesce(since(ts) >= span // dt.timedelta(microseconds=1), F.lit(True)))
+
+    hour = utc_hour(F.col("timestamp")).alias("hour_start")
+    per_hour = trips.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("num_trips"), missed(DROPOFF, ONE_MINUTE).alias("missed_last_minute"),
+        missed(PICKUP, FIVE_MINUTES).alias("missed_longest"), (F.max(since(DROPOFF)) / 1e6).alias("max_delay_s"))
+    medians = group_medians(trips.select(hour, since(DROPOFF).alias("delay")), "hour_start", "delay")
+    return per_hour.join(medians, "hour_start", "left").select(
+        "hour_start", "num_trips", "missed_last_minute", "missed_longest", (F.col("median") / 1e6).alias("median_delay_s"), "max_delay_s")

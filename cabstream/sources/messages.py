@@ -26,19 +26,23 @@ SOURCE_KEYS = [
 ]
 
 TOPIC_PARTITIONS = 8
+# The most that a micro-batch reads unless the caller says otherwise.
+BATCH_MESSAGES, BATCH_BYTES = 200_000_000, 64 << 30
 
 
 def encode_trip_json(raw: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """One message per trip row: a JSON object keyed by the source column names.
 
-    Times become epoch milliseconds (wall time read as UTC), nulls are written
-    as JSON null. Messages are unkeyed; ``partition`` spreads them round-robin.
+    Times become epoch milliseconds (wall time read as UTC). Nulls are written
+    as JSON null, as are NaN and infinities, which JSON does not have. Messages are unkeyed; ``partition`` spreads them round-robin.
     """
     fields = []
     for name, dtype in raw.dtypes:
         col = F.col(f"`{name}`")
         if dtype.startswith("timestamp"):
             col = ntz_to_epoch_ms(col.cast("timestamp_ntz") if dtype == "timestamp_ntz" else col)
+        elif dtype in ("double", "float"):
+            col = F.when(~F.isnan(col) & (F.abs(col) < float("inf")), col)
         fields.append(col.alias(name))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     part = F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).cast("int")
@@ -72,13 +76,15 @@ def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
 
     With ``fmt="kafka"`` this subscribes with ``startingOffsets=earliest``; the
     default reads the Parquet stand-in folder, whose existing files are
-    likewise all included.
+    likewise all included. Micro-batches are bounded, so that a job which starts
+    late does not take the whole topic at once; ``options`` may set other bounds.
     """
     if fmt == "kafka":
-        opts = {"startingOffsets": "earliest", **(options or {})}
+        opts = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(BATCH_MESSAGES), **(options or {})}
         return spark.readStream.format("kafka").options(**opts).load().select(
             "partition", "offset", "timestamp", "value")
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {})).parquet(stream_glob(path))
+    bounds = {} if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(options or {}) else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**bounds, **(options or {})).parquet(stream_glob(path))
 
 
 def _wire_type(dtype: T.DataType) -> T.DataType:
@@ -93,6 +99,10 @@ FAST_SCHEMA = T.StructType([T.StructField(key, _wire_type(dtype), True)
 PLAIN_MESSAGE = plain_object_pattern({f.name: f.dataType for f in FAST_SCHEMA} | {"cbd_congestion_fee": T.DoubleType()})
 
 
+# The same keys with a value of any type.
+NAMED_SCHEMA = T.StructType([T.StructField(key, T.VariantType(), True) for key in SOURCE_KEYS])
+
+
 def _from_wire(value: Column, dtype: T.DataType) -> Column:
     return epoch_ms_to_ntz(value) if isinstance(dtype, T.TimestampNTZType) else value
 
@@ -103,15 +113,19 @@ def decode_objects(texts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     Messages as the producer writes them are told by one pattern and read by one
     typed parse. Only others are checked and decoded field by field through
     VARIANT, which keeps each value's JSON type and matches keys ignoring case.
+    VARIANT takes no object that repeats a key. Where one is found, perhaps under a
+    key that does not matter, only the wanted keys are read, as the producer spells them.
     """
     text = F.col("_text")
     plain = text.rlike(PLAIN_MESSAGE)
     read = texts.where(plain | is_one_object(text)).select(
-        *keep, F.when(plain, F.from_json(text, FAST_SCHEMA)).alias("_fast"), F.when(~plain, json_object(text)).alias("_obj"))
+        *keep, "_text", F.when(plain, F.from_json(text, FAST_SCHEMA)).alias("_fast"), F.when(~plain, json_object(text)).alias("_obj"))
+    neither = F.col("_fast").isNull() & F.col("_obj").isNull()
+    read = read.select(*keep, "_fast", "_obj", F.when(neither, F.from_json(text, NAMED_SCHEMA)).alias("_named"))
     cols = []
     for key, (name, dtype) in zip(SOURCE_KEYS, TRIP_COLUMNS):
-        value = field(F.col("_obj"), name)
-        cols.append(F.when(F.col("_obj").isNull(), _from_wire(F.col(f"_fast.`{key}`"), dtype))
+        value = F.coalesce(field(F.col("_obj"), name), F.col(f"_named.`{key}`"))
+        cols.append(F.when(F.col("_fast").isNotNull(), _from_wire(F.col(f"_fast.`{key}`"), dtype))
                     .otherwise(typed(value, kind_of(value), dtype)).alias(name))
     return read.select(*keep, *cols)
 

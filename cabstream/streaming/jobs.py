@@ -15,22 +15,27 @@ All checkpoints and stored tables live under the session's checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstream.config import job_dir
-from cabstream.operators.aggregates import anomalous_pairs, fare_windows, slowest_pairs
+from cabstream.operators.aggregates import anomalous_pairs, slowest_pairs
 from cabstream.operators.ranking import trip_order, with_position
 from cabstream.plans import views
 from cabstream.schemas import DEMO_SCHEMA, TRIP_NAMES, TRIP_SCHEMA
-from cabstream.sources.messages import decode_trip_messages, stream_messages
+from cabstream.sources.messages import decode_trip_messages, read_messages, stream_messages
 from cabstream.sources.tables import stream_glob, table_path
 from cabstream.sources.zones import load_zone_dimension, scan_zone_parquet
 from cabstream.streaming import maintained as M
-from cabstream.streaming.snapshots import SnapshotStore, State, Step, maintain
+from cabstream.streaming.fares import current_fare_windows, deliver_hours, start_fare_windows
+from cabstream.streaming.sinks import KeyedTarget
+from cabstream.streaming.snapshots import RunningView, SnapshotStore, State, Step, each_batch, folder_names, maintain
 
 Trigger = dict | None
 
@@ -155,6 +160,22 @@ def _maintained(spark: SparkSession, data_dir: str, name: str,
     return view, zones
 
 
+TripView = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def running_view(spark: SparkSession, root: str, view: TripView, zones: DataFrame) -> RunningView:
+    """A view of ``(trips, zones)`` that aggregates, over all trips of a stream so far."""
+    return RunningView(spark, root, lambda trips: view(trips, zones), _empty_trips(spark))
+
+
+def _running_rows(spark: SparkSession, data_dir: str, name: str, view: TripView,
+                  options: dict[str, str] | None = None, root: str | None = None) -> DataFrame:
+    zones, trips = _inputs(spark, data_dir, options)
+    running = running_view(spark, root or job_dir(spark, name), view, zones)
+    _run(running.start(trips))
+    return running.rows()
+
+
 # Ingest ----------------------------------------------------------------------------------------------
 
 def trip_stream_ingest(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
@@ -171,36 +192,37 @@ def trip_stream_ingest(spark: SparkSession, data_dir: str, options: dict[str, st
     return spark.read.schema(TRIP_SCHEMA).parquet(table)
 
 
-def _airport_totals_step(zones: DataFrame) -> Step:
-    return M.zone_counts_step(zones, "pickup", "cnt", only_airports=True)
+def airport_pickups_backfill_follow(spark: SparkSession, data_dir: str, root: str | None = None,
+                                    options: dict[str, str] | None = None) -> DataFrame:
+    """Count airport pickups over the stored trip table while the topic is still being read into it.
 
-
-def _read_airport_totals(state: State) -> DataFrame:
-    return state["counts"].select("cnt", F.col("pickup_zone").alias("zone"))
-
-
-def airport_pickups_backfill_follow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the topic, then start the airport pickup count over the stored trip table.
-
-    The count reads the stored table as a stream, so the rows already stored
-    form its first batch and later appends follow. Given the ``root`` of an
-    earlier run, both streams resume from their own checkpoints: only new
-    messages are stored, and no trip is counted twice.
+    The count starts as soon as the table holds its first trips. It reads the
+    table as a stream: those already stored first, then each later append.
+    Given the ``root`` of an earlier run, both streams go on from their own
+    checkpoints: only new messages are stored, and no trip is counted twice.
     """
     root = root or job_dir(spark, "airport_pickups_backfill_follow")
     table = f"{root}/trips"
     zones = scan_zone_parquet(spark, table_path(data_dir, "taxi_zone"))
-    _run(start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/ingest"))
-    view = MaintainedView(spark, f"{root}/count", _airport_totals_step(zones), _empty_trips(spark))
-    view.run(stored_trip_stream(spark, table))
-    return _read_airport_totals(view.state())
+    counts = running_view(spark, f"{root}/count", views.total_airport_pickups, zones)
+    ingest = start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/ingest", options=options)
+    while ingest.isActive and not folder_names(spark, f"{table}/_spark_metadata"):
+        time.sleep(0.1)
+    if folder_names(spark, f"{table}/_spark_metadata"):
+        follow = counts.start(stored_trip_stream(spark, table), {"processingTime": "1 second"})
+        _run(ingest)
+        follow.processAllAvailable()
+        follow.stop()
+    _run(ingest)
+    return counts.rows()
 
 
 # Running airport counts and layers ------------------------------------------------------------------------
 
-def stream_total_airport_pickups(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    view, _ = _maintained(spark, data_dir, "stream_total_airport_pickups", _airport_totals_step, options=options)
-    return _read_airport_totals(view.state())
+def stream_total_airport_pickups(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                                 root: str | None = None) -> DataFrame:
+    """Given the ``root`` of an earlier run, this and the other running views go on from its checkpoint."""
+    return _running_rows(spark, data_dir, "stream_total_airport_pickups", views.total_airport_pickups, options, root)
 
 
 def stream_airport_pu(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -223,9 +245,9 @@ def airport_pickup_layers(spark: SparkSession, data_dir: str, options: dict[str,
     return M.read_airport_layers(view.store.read(), spark)
 
 
-def stream_latest_airport_pickup(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    view = _airport_layers(spark, data_dir, "stream_latest_airport_pickup", options)
-    return M.read_airport_layers(view.store.read(), spark).select("latest_pickup_time")
+def stream_latest_airport_pickup(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                                 root: str | None = None) -> DataFrame:
+    return _running_rows(spark, data_dir, "stream_latest_airport_pickup", views.latest_airport_pickup, options, root)
 
 
 def stream_airport_pickups_1hr_before(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -317,10 +339,9 @@ def stream_busiest_pickup_zones_17h(spark: SparkSession, data_dir: str, options:
 
 # All-time leaderboards ---------------------------------------------------------------------------------------
 
-def stream_top_dropoff_zones_all_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    view, _ = _maintained(spark, data_dir, "stream_top_dropoff_zones_all_time",
-                          lambda zones: M.zone_counts_step(zones, "dropoff", "dropoff_cnt"), options=options)
-    return M.read_top_counts(view.state(), "dropoff_zone", "dropoff_cnt", 10)
+def stream_top_dropoff_zones_all_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                                      root: str | None = None) -> DataFrame:
+    return _running_rows(spark, data_dir, "stream_top_dropoff_zones_all_time", views.top_dropoff_zones_all_time, options, root)
 
 
 def stream_longest_trips_all_time(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -330,72 +351,51 @@ def stream_longest_trips_all_time(spark: SparkSession, data_dir: str, options: d
 
 # Zone pairs ---------------------------------------------------------------------------------------------------
 
-def _pair_stats(spark: SparkSession, data_dir: str, name: str,
-                options: dict[str, str] | None = None) -> DataFrame:
-    view, _ = _maintained(spark, data_dir, name, M.zone_pairs_step, options=options)
-    return M.read_pair_stats(view.state())
+def _pair_stats(spark: SparkSession, data_dir: str, name: str, options: dict[str, str] | None = None,
+                root: str | None = None) -> DataFrame:
+    """Running statistics of all zone pairs; views that compare pairs are computed from them on read, as averages can fall."""
+    return _running_rows(spark, data_dir, name, views.zone_pair_stats, options, root)
 
 
-def stream_zone_pair_trip_times(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    stats = _pair_stats(spark, data_dir, "stream_zone_pair_trip_times", options)
+def stream_zone_pair_trip_times(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                                root: str | None = None) -> DataFrame:
+    stats = _pair_stats(spark, data_dir, "stream_zone_pair_trip_times", options, root)
     return stats.select("pickup_zone", "dropoff_zone", "avg_s", "min_s", "max_s")
 
 
-def stream_slowest_zone_pair(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair", options))
+def stream_slowest_zone_pair(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                             root: str | None = None) -> DataFrame:
+    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair", options, root))
 
 
-def stream_slowest_zone_pair_count(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair_count", options), with_count=True)
+def stream_slowest_zone_pair_count(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                                   root: str | None = None) -> DataFrame:
+    return slowest_pairs(_pair_stats(spark, data_dir, "stream_slowest_zone_pair_count", options, root), with_count=True)
 
 
-def stream_zone_pair_anomalies(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    return anomalous_pairs(_pair_stats(spark, data_dir, "stream_zone_pair_anomalies", options))
+def stream_zone_pair_anomalies(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                               root: str | None = None) -> DataFrame:
+    return anomalous_pairs(_pair_stats(spark, data_dir, "stream_zone_pair_anomalies", options, root))
 
 
 # Per-minute fare windows -------------------------------------------------------------------------------------------
 
-FARE_CHANGES = ("avg_fare_amount_per_min double, num_rides_per_min bigint, "
-                "window_start timestamp_ntz, window_end timestamp_ntz")
-
-
-def _fare_changes_step(state: State | None, batch: DataFrame, _batch_id: int) -> State:
-    return {"changes": batch}
+def stream_avg_fare_amt(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                        root: str | None = None) -> DataFrame:
+    _, trips = _inputs(spark, data_dir, options)
+    query, windows = start_fare_windows(spark, trips, root or job_dir(spark, "stream_avg_fare_amt"))
+    _run(query)
+    windows.compact()
+    return current_fare_windows(windows)
 
 
-def start_fare_windows(spark: SparkSession, trips: DataFrame, root: str,
-                       trigger: Trigger = None) -> tuple[StreamingQuery, SnapshotStore]:
-    """Per-minute fare windows as a native streaming aggregation in update mode.
+def stream_fare_change_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Send every new version of a fare window to the append-only sink, one micro-batch for each broker hour of the topic.
 
-    There is no watermark, so no trip is too late: its window's state is kept
-    and revised whenever it arrives. Each micro-batch's changed windows are
-    appended to a change log, the append-only sink of the fare windows; the
-    current value of a window is its newest change.
+    Returns all that the sink has been sent. Given the ``root`` of an earlier run, only later hours are added.
     """
-    store = SnapshotStore(spark, f"{root}/state", appended=("changes",))
-    windows = fare_windows(trips, "1 minute", "min")
-    query = (windows.writeStream.outputMode("update")
-             .foreachBatch(lambda b, i: store.commit(i, _fare_changes_step(None, b, i)))
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(**(trigger or {"availableNow": True})).start())
-    return query, store
-
-
-def current_fare_windows(store: SnapshotStore) -> DataFrame:
-    changes = store.appended_rows("changes", FARE_CHANGES)
-    cols = ["avg_fare_amount_per_min", "num_rides_per_min", "window_end"]
-    newest = changes.groupBy("window_start").agg(
-        F.max_by(F.struct(*cols), F.col("batch_id")).alias("_w"))
-    return newest.select("_w.avg_fare_amount_per_min", "_w.num_rides_per_min", "window_start",
-                         "_w.window_end")
-
-
-def stream_avg_fare_amt(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    root = job_dir(spark, "stream_avg_fare_amt")
-    _, trips = _inputs(spark, data_dir, options)
-    query, store = start_fare_windows(spark, trips, root)
-    _run(query)
-    return current_fare_windows(store)
+    messages = read_messages(spark, table_path(data_dir, "trip_messages"))
+    return deliver_hours(spark, messages, root or job_dir(spark, "stream_fare_change_log")).appended()
 
 
 # Keyed demo target ----------------------------------------------------------------------------------------------------
@@ -414,47 +414,68 @@ def demo_append_sink(spark: SparkSession, data_dir: str, options: dict[str, str]
     return spark.read.schema(rows.schema).parquet(f"{root}/target")
 
 
-def stream_demo_latest_by_key(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    empty = spark.createDataFrame([], DEMO_SCHEMA)
-    view = _view(spark, "stream_demo_latest_by_key", M.latest_by_key_step, empty)
-    view.run(demo_stream(spark, table_path(data_dir, "demo_test"), options))
-    return M.read_latest_by_key(view.state())
+def stream_demo_latest_by_key(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None,
+                              root: str | None = None) -> DataFrame:
+    """Append the demo table's inserts to the keyed target as they arrive, then compact it to the newest row of each key.
+
+    Given the ``root`` of an earlier run, the job goes on from its checkpoint.
+    """
+    root = root or job_dir(spark, "stream_demo_latest_by_key")
+    target = KeyedTarget(spark, f"{root}/target", "row_seq bigint, seq_id int, user_id int, user_name string", ["seq_id"], "row_seq")
+    _run(each_batch(demo_stream(spark, table_path(data_dir, "demo_test"), options), target.append, f"{root}/checkpoint"))
+    target.compact()
+    return target.read().select("seq_id", "user_id", "user_name")
 
 
 # Rebuild after a zone reload ----------------------------------------------------------------------------------------------
 
-# Each family that keeps its state per batch: how to build its step from the zones, and its main state part.
-REBUILT_VIEWS: dict[str, tuple[Callable[[DataFrame], Step], str]] = {
-    "total_airport_pickups": (_airport_totals_step, "counts"),
-    "zone_pair_trip_times": (M.zone_pairs_step, "pairs"),
-    "top_dropoff_zones_all_time": (lambda z: M.zone_counts_step(z, "dropoff", "dropoff_cnt"), "counts"),
+# Views that aggregate all trips, and those that also withdraw rows: how to build the step, and the main part of its state.
+RUNNING_VIEWS: dict[str, TripView] = {
+    "total_airport_pickups": views.total_airport_pickups,
+    "latest_airport_pickup": views.latest_airport_pickup,
+    "zone_pair_trip_times": views.zone_pair_stats,
+    "top_dropoff_zones_all_time": views.top_dropoff_zones_all_time,
+}
+WITHDRAWING_VIEWS: dict[str, tuple[Callable[[DataFrame], Step], str]] = {
     "longest_trips_all_time": (M.longest_trips_step, "top"),
     "airport_layers": (M.airport_layers_step, "recent"),
     "recent_trips": (lambda _z: M.recent_trips_step, "trips"),
     "latest_dropoff": (lambda _z: M.latest_dropoff_step, "rows"),
     "busiest_pickup_zones_17h": (lambda _z: M.pickup_span_step, "counts"),
 }
+GROWING_TABLES: dict[str, tuple[Callable[..., StreamingQuery], TripView]] = {
+    "enrich_trips_with_zones": (start_enrich, views.enrich_trips_with_zones),
+    "airport_pu": (start_airport_pu, views.airport_pu),
+}
 
 
-def rebuild_views(spark: SparkSession, trips_table: str, zones: DataFrame, root: str) -> dict[str, MaintainedView]:
-    """Rebuild the views of REBUILT_VIEWS from the stored trip table, each under a fresh checkpoint."""
-    built = {}
-    for name, (make_step, _main) in REBUILT_VIEWS.items():
-        appended = ("pickups",) if name == "airport_layers" else ()
-        view = MaintainedView(spark, f"{root}/{name}", make_step(zones), _empty_trips(spark), appended)
-        built[name] = view.run(stored_trip_stream(spark, trips_table))
-    return built
+@dataclass
+class Rebuild:
+    """A view that is being rebuilt: its stream, and how to read its rows and its version once that has ended."""
+
+    query: StreamingQuery
+    rows: Callable[[], DataFrame]
+    version: Callable[[], int | None] = lambda: None
 
 
-def rebuild_tables(spark: SparkSession, trips_table: str, zones: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Rebuild the tables that grow with each trip, enriched trips and airport pickups, in fresh folders."""
-    built = {}
-    for name, start, view in (("enrich_trips_with_zones", start_enrich, views.enrich_trips_with_zones),
-                              ("airport_pu", start_airport_pu, views.airport_pu)):
-        target = f"{root}/{name}/rows"
-        _run(start(stored_trip_stream(spark, trips_table), zones, target, f"{root}/{name}/checkpoint"))
-        built[name] = spark.read.schema(view(_empty_trips(spark), zones).schema).parquet(target)
-    return built
+def start_rebuild(spark: SparkSession, trips_table: str, zones: DataFrame, root: str) -> dict[str, Rebuild]:
+    """Start to rebuild every trip view from the stored trip table, all at once, each under a fresh checkpoint."""
+    started = {}
+    for name, view in RUNNING_VIEWS.items():
+        running = running_view(spark, f"{root}/{name}", view, zones)
+        started[name] = Rebuild(running.start(stored_trip_stream(spark, trips_table)), running.rows, running.store.latest_version)
+    for name, (make_step, main) in WITHDRAWING_VIEWS.items():
+        appended = ("pickups",) if name == "airport_layers" else ()
+        kept = MaintainedView(spark, f"{root}/{name}", make_step(zones), _empty_trips(spark), appended)
+        started[name] = Rebuild(kept.start(stored_trip_stream(spark, trips_table)),
+                                lambda kept=kept, main=main: kept.state()[main], kept.store.latest_version)
+    query, windows = start_fare_windows(spark, stored_trip_stream(spark, trips_table), f"{root}/avg_fare_amt")
+    started["avg_fare_amt"] = Rebuild(query, lambda: current_fare_windows(windows), windows.log.latest_version)
+    for name, (start, view) in GROWING_TABLES.items():
+        target, schema = f"{root}/{name}/rows", view(_empty_trips(spark), zones).schema
+        started[name] = Rebuild(start(stored_trip_stream(spark, trips_table), zones, target, f"{root}/{name}/checkpoint"),
+                                lambda target=target, schema=schema: spark.read.schema(schema).parquet(target))
+    return started
 
 
 def zone_reload_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,16 +489,9 @@ def zone_reload_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = load_zone_dimension(spark, table_path(data_dir, "taxi_zone"), f"{root}/taxi_zone")
     table = f"{root}/trips"
     _run(start_trip_ingest(spark, table_path(data_dir, "trip_messages"), table, f"{root}/ingest"))
-    built = rebuild_views(spark, table, zones, f"{root}/views")
-    parts = [(name, view.store.latest_version(), view.state()[REBUILT_VIEWS[name][1]]) for name, view in built.items()]
-    query, fares = start_fare_windows(spark, stored_trip_stream(spark, table), f"{root}/views/avg_fare_amt")
-    _run(query)
-    parts.append(("avg_fare_amt", fares.latest_version(), current_fare_windows(fares)))
-    parts += [(name, None, rows) for name, rows in rebuild_tables(spark, table, zones, f"{root}/views").items()]
-    summaries = [rows.agg(F.count(F.lit(1)).alias("state_rows")).select(
-        F.lit(name).alias("view"), F.lit(version).cast("long").alias("version"), "state_rows") for name, version, rows in parts]
-    result = summaries[0]
-    for more in summaries[1:]:
-        result = result.unionByName(more)
-    return result
-
+    started = start_rebuild(spark, table, zones, f"{root}/views")
+    for rebuild in started.values():
+        _run(rebuild.query)
+    summaries = [rebuild.rows().agg(F.count(F.lit(1)).alias("state_rows")).select(
+        F.lit(name).alias("view"), F.lit(rebuild.version()).cast("long").alias("version"), "state_rows") for name, rebuild in started.items()]
+    return reduce(DataFrame.unionByName, summaries)

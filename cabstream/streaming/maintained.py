@@ -2,9 +2,6 @@
 
 Each family keeps only what its views can still need:
 
-- running aggregates keep mergeable partials (counts, sums, minima, maxima)
-  keyed by zone name or zone pair, so a batch is pre-aggregated before it
-  meets the state and a hot zone costs one row per partition;
 - views relative to the latest event keep that time and the rows still
   inside their span; since a maximum over insert-only input never falls, a
   row outside the span can never return and is dropped for good;
@@ -24,14 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.functions.time import span
-from cabstream.operators.aggregates import trip_seconds
-from cabstream.operators.filters import airport_zones
 from cabstream.operators.joins import join_both_zones, join_zone
 from cabstream.operators.ranking import top_k, trip_order
 from cabstream.plans import views
 from cabstream.schemas import DROPOFF, PICKUP, TRIP_NAMES
 from cabstream.streaming.snapshots import State, scalar
-from cabstream.streaming.sinks import latest_by_key
 
 # Spans of the views relative to the latest event.
 RECENT_DROPOFF_SPAN = views.ONE_MINUTE
@@ -118,8 +112,8 @@ def airport_layers_step(zones: DataFrame):
 
     The pickups of each batch go to the appended part ``pickups``, the
     append-only bottom layer; the state carries the latest time, the running
-    number of pickups and the pickups within the hour before the latest. All
-    three are committed together, so they always reflect the same batches.
+    number of pickups, the pickups within the hour before the latest and their
+    number. All are committed together, so they always reflect the same batches.
     """
 
     def step(state: State | None, batch: DataFrame, _batch_id: int) -> State:
@@ -131,7 +125,7 @@ def airport_layers_step(zones: DataFrame):
         recent = (_none_after(merged) if latest is None
                   else views.pickups_within(merged, F.lit(latest), AIRPORT_SPAN))
         clock = _clock_row(batch, latest_pickup_time=latest, airport_pickups=total)
-        return {"clock": clock, "recent": recent, "pickups": pickups}
+        return {"clock": clock, "recent": recent, "pickups": pickups, "last_hour": recent.agg(F.count(F.lit(1)).alias("cnt"))}
 
     return step
 
@@ -142,57 +136,7 @@ def read_airport_layers(state: State | None, spark=None) -> DataFrame:
         return spark.range(1).select(
             F.lit(None).cast("timestamp_ntz").alias("latest_pickup_time"),
             F.lit(0).cast("long").alias("airport_pickups"), F.lit(0).cast("long").alias("cnt"))
-    cnt = state["recent"].count()
-    return state["clock"].select("latest_pickup_time", "airport_pickups",
-                                 F.lit(cnt).cast("long").alias("cnt"))
-
-
-# Zone pairs ------------------------------------------------------------------------------
-
-def _pair_partials(enriched: DataFrame) -> DataFrame:
-    return trip_seconds(enriched).groupBy("pickup_zone", "dropoff_zone").agg(
-        F.sum("trip_s").alias("sum_s"), F.count("trip_s").alias("n_s"),
-        F.min("trip_s").alias("min_s"), F.max("trip_s").alias("max_s"),
-        F.count(F.lit(1)).alias("num_trips"))
-
-
-def zone_pairs_step(zones: DataFrame):
-    def step(state: State | None, batch: DataFrame, _batch_id: int) -> State:
-        fresh = _pair_partials(join_both_zones(batch, zones))
-        merged = _prior(state, "pairs", fresh).groupBy("pickup_zone", "dropoff_zone").agg(
-            F.sum("sum_s").alias("sum_s"), F.sum("n_s").alias("n_s"),
-            F.min("min_s").alias("min_s"), F.max("max_s").alias("max_s"),
-            F.sum("num_trips").alias("num_trips"))
-        return {"pairs": merged}
-
-    return step
-
-
-def read_pair_stats(state: State) -> DataFrame:
-    """avg_s, min_s, max_s and num_trips per ordered zone pair."""
-    return state["pairs"].select(
-        "pickup_zone", "dropoff_zone",
-        F.when(F.col("n_s") > 0, F.col("sum_s") / F.col("n_s")).alias("avg_s"),
-        "min_s", "max_s", "num_trips")
-
-
-# Running counts per zone name ------------------------------------------------------------
-
-def zone_counts_step(zones: DataFrame, role: str, count_name: str, only_airports: bool = False):
-    """Running number of trips per pickup or dropoff zone name."""
-    lookup = airport_zones(zones) if only_airports else zones
-    key = f"{role}_zone"
-
-    def step(state: State | None, batch: DataFrame, _batch_id: int) -> State:
-        fresh = join_zone(batch, lookup, role).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-        merged = _prior(state, "counts", fresh).groupBy(key).agg(F.sum(count_name).alias(count_name))
-        return {"counts": merged}
-
-    return step
-
-
-def read_top_counts(state: State, key: str, count_name: str, k: int) -> DataFrame:
-    return top_k(state["counts"], [F.desc(count_name), F.asc_nulls_first(key)], k)
+    return state["clock"].select("latest_pickup_time", "airport_pickups").crossJoin(state["last_hour"])
 
 
 # All-time longest trips --------------------------------------------------------------------
@@ -240,20 +184,3 @@ def read_busiest_pickup_zones(state: State, zones: DataFrame, k: int = 3) -> Dat
     counted = join_zone(state["counts"], zones, "pickup").groupBy("pickup_zone").agg(
         F.sum("n").cast("long").alias("cnt"))
     return top_k(counted, [F.desc("cnt"), F.asc_nulls_first("pickup_zone")], k)
-
-
-# Keyed sink: latest row per key --------------------------------------------------------------------
-
-DEMO_STATE = ["row_seq", "user_id", "user_name"]
-
-
-def latest_by_key_step(state: State | None, batch: DataFrame, _batch_id: int) -> State:
-    """The keyed target after this batch: one row per seq_id, the greatest row_seq."""
-    fresh = latest_by_key(batch, columns=DEMO_STATE)
-    merged = latest_by_key(_prior(state, "latest", fresh), columns=DEMO_STATE)
-    return {"latest": merged}
-
-
-def read_latest_by_key(state: State) -> DataFrame:
-    return state["latest"].select("seq_id", "user_id", "user_name")
-

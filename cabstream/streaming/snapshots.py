@@ -1,12 +1,13 @@
-"""Versioned state tables for views that Structured Streaming cannot maintain natively.
-
-A maintained view keeps its state as a set of named Parquet parts. After
-micro-batch ``N`` the job writes the new state to a fresh folder and then
-appends ``(N, folder)`` to a commit log. Readers take the newest committed
-folder, so they never see a half-written state. A replayed batch ``N`` reads
-the newest state below ``N`` again and commits an equal state, so replays
-change nothing; every write cuts the lineage, so plans stay short however
-long the stream runs.
+"""Versioned tables that streaming jobs write and anyone may read meanwhile.
+
+After micro-batch ``N`` a job writes its named Parquet parts to a fresh folder
+and then adds a marker for version ``N``. Readers take the newest marked
+folder, so they never see a half-written version. A replayed batch ``N`` writes
+an equal version again, so replays change nothing, and every write cuts the
+lineage, so plans stay short however long the stream runs.
+
+Markers are empty files, a thousand to a folder. Finding the newest lists two
+folders, however many versions there have been.
 """
 
 from __future__ import annotations
@@ -14,20 +15,27 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("path", T.StringType(), False),
-])
-
 State = dict[str, DataFrame]
 Step = Callable[[State | None, DataFrame, int], State]
 
+MARKERS_PER_FOLDER = 1000
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder; none if it is missing."""
+    files, target = file_system(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(target)) if files.exists(target) else []
+
 
 class SnapshotStore:
     """Numbered versions of a small set of named tables under ``root``.
@@ -46,27 +54,31 @@ class SnapshotStore:
         self.log = f"{self.root}/_commits"
         self.appended = appended
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self.log)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def latest_path(self, before: int | None = None) -> str | None:
-        """Folder of the newest committed version, or of the newest below ``before``."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < F.lit(before))
-        row = commits.agg(F.max_by("path", "version").alias("path")).first()
-        return None if row is None else row["path"]
+    def _newest(self, before: int | None = None) -> tuple[int, str] | None:
+        """Number and folder of the newest version, or of the newest below ``before``."""
+        for group in reversed(folder_names(self.spark, self.log)):
+            if before is not None and int(group) * MARKERS_PER_FOLDER >= before:
+                continue
+            for marker in reversed(folder_names(self.spark, f"{self.log}/{group}")):
+                version, folder = marker.split(".")
+                if before is None or int(version) < before:
+                    return int(version), f"{self.root}/{folder}"
+        return None
 
     def latest_version(self) -> int | None:
-        commits = self._commits()
-        return None if commits is None else scalar(commits.agg(F.max("version")))
+        found = self._newest()
+        return None if found is None else found[0]
+
+    def versions_after(self, version: int) -> dict[int, str]:
+        """Folders of all versions above ``version``, each once, oldest first."""
+        found = {}
+        for group in folder_names(self.spark, self.log):
+            if (int(group) + 1) * MARKERS_PER_FOLDER > version:
+                for marker in folder_names(self.spark, f"{self.log}/{group}"):
+                    number, folder = marker.split(".")
+                    if int(number) > version:
+                        found[int(number)] = f"{self.root}/{folder}"
+        return found
 
     def appended_rows(self, name: str, schema: str) -> DataFrame:
         """All committed rows of the appended part ``name``, with their ``batch_id``; none before the first commit."""
@@ -79,25 +91,23 @@ class SnapshotStore:
 
     def read(self, before: int | None = None) -> State | None:
         """The named parts of the newest version (below ``before``), or None if there is none."""
-        path = self.latest_path(before)
-        if path is None:
-            return None
-        return _PartReader(self.spark, path)
+        found = self._newest(before)
+        return None if found is None else _PartReader(self.spark, found[1])
 
     def commit(self, version: int, parts: State) -> str:
         """Write ``parts`` as version ``version`` and make it visible."""
-        path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+        folder = f"v{version:012d}-{uuid.uuid4().hex}"
         for name, df in parts.items():
             if name in self.appended:
                 (df.withColumn("batch_id", F.lit(int(version)).cast("long")).write
                  .mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(f"{self.root}/{name}"))
             else:
-                df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        marker_path = f"{self.log}/m{version:012d}-{uuid.uuid4().hex}"
-        marker = self.spark.createDataFrame([(int(version), path)], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(marker_path)
-        return path
+                df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        marker = f"{self.log}/{version // MARKERS_PER_FOLDER:09d}/{version:012d}.{folder}"
+        files, target = file_system(self.spark, marker)
+        files.create(target, True).close()
+        return f"{self.root}/{folder}"
 
 
 class _PartReader(dict):
@@ -114,8 +124,14 @@ class _PartReader(dict):
         return df
 
 
-def maintain(source: DataFrame, store: SnapshotStore, step: Step, checkpoint: str,
-             trigger: dict | None = None, query_name: str | None = None,
+def each_batch(rows: DataFrame, write: Callable[[DataFrame, int], object], checkpoint: str, mode: str = "append",
+               trigger: dict | None = None) -> StreamingQuery:
+    """Call ``write(batch, batch_id)`` for every micro-batch of ``rows``; by default, drain what is there and stop."""
+    return (rows.writeStream.outputMode(mode).foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def maintain(source: DataFrame, store: SnapshotStore, step: Step, checkpoint: str, trigger: dict | None = None,
              prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run ``step(previous_state, batch, batch_id)`` per micro-batch and commit its result.
 
@@ -124,20 +140,38 @@ def maintain(source: DataFrame, store: SnapshotStore, step: Step, checkpoint: st
     maximum, then a filter or merge).
     """
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if prepare is not None:
-            batch = prepare(batch)
-        batch = batch.persist()
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        batch = (batch if prepare is None else prepare(batch)).persist()
         try:
-            previous = store.read(before=batch_id)
-            store.commit(batch_id, step(previous, batch, batch_id))
+            store.commit(batch_id, step(store.read(before=batch_id), batch, batch_id))
         finally:
             batch.unpersist()
 
-    writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return each_batch(source, fold, checkpoint, trigger=trigger)
+
+
+class RunningView:
+    """A batch view over everything a stream has brought so far, for views that aggregate.
+
+    Spark's own streaming aggregation holds the running sums, counts and maxima
+    in its state store and carries them over restarts. After each micro-batch
+    the view's rows, few beside its input, are stored as a new version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, view: Callable[[DataFrame], DataFrame], empty: DataFrame):
+        self.view = view
+        self.empty = empty
+        self.root = root
+        self.store = SnapshotStore(spark, f"{root}/rows")
+
+    def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        return each_batch(self.view(source), lambda rows, batch_id: self.store.commit(batch_id, {"rows": rows.repartition(1)}),
+                          f"{self.root}/checkpoint", "complete", trigger)
+
+    def rows(self) -> DataFrame:
+        """The view as of the newest micro-batch, or over no input before the first."""
+        state = self.store.read()
+        return self.view(self.empty) if state is None else state["rows"]
 
 
 def scalar(df: DataFrame):

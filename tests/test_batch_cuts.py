@@ -78,17 +78,6 @@ def test_latest_event_views_for_any_cuts(spark, decoded, zones, scratch, cuts):
 
 @SETTINGS
 @given(cuts=cut_points)
-def test_running_aggregates_for_any_cuts(spark, decoded, zones, scratch, cuts):
-    tag = f"{len(cuts)}-{hash(tuple(cuts))}"
-    trips = decoded.drop("_r")
-    pairs = _fold(spark, decoded, M.zone_pairs_step(zones), cuts, f"{scratch}/cuts-pairs-{tag}")
-    want = {(r.pickup_zone, r.dropoff_zone): r for r in views.zone_pair_stats(trips, zones).collect()}
-    got = {(r.pickup_zone, r.dropoff_zone): r for r in M.read_pair_stats(pairs).collect()}
-    assert want.keys() == got.keys()
-    for key, w in want.items():
-        g = got[key]
-        assert (g.min_s, g.max_s, g.num_trips) == (w.min_s, w.max_s, w.num_trips)
-        assert (g.avg_s is None) == (w.avg_s is None)
-        assert g.avg_s is None or abs(g.avg_s - w.avg_s) <= 1e-9 * max(1.0, abs(w.avg_s))
-    top = _fold(spark, decoded, M.longest_trips_step(zones), cuts, f"{scratch}/cuts-top-{tag}")
-    assert _same(top["top"], views.longest_trips_all_time(trips, zones))
+def test_longest_trips_for_any_cuts(spark, decoded, zones, scratch, cuts):
+    top = _fold(spark, decoded, M.longest_trips_step(zones), cuts, f"{scratch}/cuts-top-{len(cuts)}-{hash(tuple(cuts))}")
+    assert _same(top["top"], views.longest_trips_all_time(decoded.drop("_r"), zones))

@@ -90,3 +90,16 @@ def test_encode_then_decode_round_trip(spark, data_root):
     assert decoded.exceptAll(expected).count() == 0
     assert expected.exceptAll(decoded).count() == 0
     assert encoded.select(F.max("partition")).first()[0] <= 7
+
+
+def test_repeated_keys_below_an_unknown_one_spoil_nothing(spark):
+    payloads = [b'{"VendorID":2,"fare_amount":1.5,"x":{"a":1,"a":2}}', b'{"VendorID":3,"x":[{"b":{},"b":{}}],"store_and_fwd_flag":"Y"}']
+    rows = decode_trip_messages(spark.createDataFrame([(0, i, T0, p) for i, p in enumerate(payloads)], MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [(r.vendorid, r.fare_amount, r.store_and_fwd_flag) for r in rows] == [(2, decimal.Decimal("1.5"), None), (3, None, "Y")]
+
+
+@pytest.mark.parametrize("end", ["\u2028", "\u2029", "\u0085", "\x0b", "\x00"])
+def test_only_json_white_space_may_follow_an_object(spark, end):
+    payload = ('{"VendorID":2}' + end).encode()
+    good, bad = split_trip_messages(spark.createDataFrame([(0, 0, T0, payload)], MESSAGE_SCHEMA))
+    assert good.count() == 0 and bad.count() == 1

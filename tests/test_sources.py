@@ -5,9 +5,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
-from cabstream.plans import jobs
 from cabstream.schemas import TRIP_NAMES, TRIP_SCHEMA
-from cabstream.sources.messages import decode_trip_messages
 from cabstream.sources.trips import normalize_trips, rebase_trip_times, scan_trip_parquet
 from cabstream.sources.zones import load_zone_dimension, scan_zone_csv, scan_zone_parquet
 
@@ -59,12 +57,3 @@ def test_files_of_different_layouts_load_together(spark, scratch):
     assert trips.schema.names == TRIP_NAMES
     assert sorted(r.vendorid for r in trips.collect()) == [0, 0, 1, 1, 2, 2]
     assert trips.where("fare_amount = 1.5").count() == trips.where("store_and_fwd_flag = 'Y'").count() == 3
-
-
-def test_historical_load_publishes_every_trip(spark, data_root):
-    raw = spark.read.parquet(f"{data_root}/odd/trip_records.parquet")
-    published = jobs.historical_trip_load(spark, f"{data_root}/odd")
-    messages = published.select("partition", F.lit(0).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
-                                F.col("value").cast("binary").alias("value"))
-    back, expected = decode_trip_messages(messages, keep=()), normalize_trips(raw)
-    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

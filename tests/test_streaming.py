@@ -14,6 +14,7 @@ from cabstream.plans import views
 from cabstream.schemas import TRIP_NAMES
 from cabstream.sources.messages import read_messages
 from cabstream.sources.zones import scan_zone_parquet
+from cabstream.streaming import fares
 from cabstream.streaming import jobs as streams
 from cabstream.streaming import maintained as M
 from cabstream.streaming.snapshots import SnapshotStore
@@ -96,15 +97,53 @@ def test_recent_views_expire_without_input(spark, hourly):
 
 def test_replayed_batch_changes_nothing(spark, hourly):
     zones, trips = streams._inputs(spark, hourly)
-    view = streams._view(spark, "replay", M.zone_pairs_step(zones)).run(trips)
-    before = view.state()["pairs"].collect()
+    view = streams._view(spark, "replay", M.longest_trips_step(zones)).run(trips)
+    before = view.state()["top"].collect()
     batch = streams.decode_trip_messages(read_messages(spark, f"{hourly}/trip_messages.parquet"), keep=())
     version = view.store.latest_version()
     view.store.commit(version, view.step(view.store.read(before=version), batch, version))
-    after = view.state()["pairs"].collect()
+    after = view.state()["top"].collect()
     assert sorted(map(repr, before)) == sorted(map(repr, after))
 
 
+RUNNING = ["stream_total_airport_pickups", "stream_latest_airport_pickup", "stream_top_dropoff_zones_all_time",
+           "stream_zone_pair_trip_times", "stream_slowest_zone_pair", "stream_avg_fare_amt", "stream_demo_latest_by_key"]
+
+
+@pytest.mark.parametrize("name", RUNNING)
+def test_running_views_go_on_after_a_restart(spark, hourly, scratch, name):
+    """The first run sees a part of the topic and of the demo table; the second only what came since."""
+    folder, job = f"{scratch}/restart-{name}", getattr(streams, name)
+    spark.read.parquet(f"{hourly}/taxi_zone.parquet").write.parquet(f"{folder}/taxi_zone.parquet")
+    messages, demo = (spark.read.parquet(f"{hourly}/{t}.parquet") for t in ("trip_messages", "demo_test"))
+    early, first = F.hour("timestamp") < 14, F.col("row_seq") % 3 > 0
+    _write_split(messages, f"{folder}/trip_messages.parquet", [early])
+    _write_split(demo, f"{folder}/demo_test.parquet", [first])
+    job(spark, folder, root=f"{folder}/job").collect()
+    _write_split(messages, f"{folder}/trip_messages.parquet", [~early])
+    _write_split(demo, f"{folder}/demo_test.parquet", [~first])
+    ok, why = same_rows(job(spark, folder, root=f"{folder}/job").collect(), duck(hourly, getattr(sql, name.upper()))[1])
+    assert ok, why
+
+
+def test_views_of_a_topic_without_trips(spark, hourly, scratch):
+    folder = f"{scratch}/only_rejects"
+    spark.read.parquet(f"{hourly}/taxi_zone.parquet").write.parquet(f"{folder}/taxi_zone.parquet")
+    messages = spark.read.parquet(f"{hourly}/trip_messages.parquet").withColumn("value", F.lit(b"none"))
+    messages.write.parquet(f"{folder}/trip_messages.parquet")
+    assert [tuple(r) for r in streams.stream_latest_airport_pickup(spark, folder).collect()] == [(None,)]
+    assert streams.stream_zone_pair_trip_times(spark, folder).count() == 0
+    unread = streams.running_view(spark, f"{folder}/unread", views.latest_airport_pickup, scan_zone_parquet(spark, f"{folder}/taxi_zone.parquet"))
+    assert [tuple(r) for r in unread.rows().collect()] == [(None,)]
+
+
+def test_airport_layers_store_their_pickups(spark, hourly):
+    view = streams._airport_layers(spark, hourly, "layers", ONE_BATCH_PER_FILE)
+    pickups = view.store.appended_rows("pickups", "tpep_pickup_datetime timestamp_ntz, pulocationid bigint")
+    layers = M.read_airport_layers(view.store.read()).first()
+    assert pickups.count() == layers.airport_pickups and view.state()["last_hour"].first().cnt == layers.cnt > 0
+
+
 def test_ingest_resumes_without_loss_or_repeats(spark, hourly, scratch):
     target_dir = f"{scratch}/resume"
     spark.read.parquet(f"{hourly}/taxi_zone.parquet").write.parquet(f"{target_dir}/taxi_zone.parquet")
@@ -126,32 +165,44 @@ def test_demo_sink_appends_each_row_once(spark, hourly, data_root):
     assert root_run.exceptAll(expected).count() == 0 and expected.exceptAll(root_run).count() == 0
 
 
-def test_fare_change_stream_matches_hourly_log(spark, hourly, scratch):
-    _, trips = streams._inputs(spark, hourly, ONE_BATCH_PER_FILE)
-    query, store = streams.start_fare_windows(spark, trips, f"{scratch}/fare_stream")
-    query.awaitTermination()
-    streamed = store.appended_rows("changes", streams.FARE_CHANGES)
-    order = streamed.select("batch_id").distinct().orderBy("batch_id").collect()
-    batch_rank = {r.batch_id: i for i, r in enumerate(order)}
-    got = sorted((batch_rank[r.batch_id], r.window_start, r.num_rides_per_min, round(r.avg_fare_amount_per_min or -1, 6))
-                 for r in streamed.collect())
-    log = views.fare_change_log(views.hourly_batches(read_messages(spark, f"{hourly}/trip_messages.parquet")))
-    hours = sorted({r.batch_start for r in log.select("batch_start").distinct().collect()})
-    hour_rank = {h: i for i, h in enumerate(hours)}
-    want = sorted((hour_rank[r.batch_start], r.window_start, r.num_rides_per_min,
-                   round(r.avg_fare_amount_per_min or -1, 6)) for r in log.collect())
-    assert got == want
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def test_fare_changes_survive_a_stop_within_an_hour(spark, hourly, scratch, monkeypatch):
+    messages, root = read_messages(spark, f"{hourly}/trip_messages.parquet"), f"{scratch}/fare_changes"
+    _, expected = duck(hourly, sql.STREAM_FARE_CHANGE_LOG)
+    first = fares.deliver_hours(spark, messages.where(F.hour("timestamp") < 14), root).appended().count()
+    assert 0 < first < len(expected)
+
+    # The next hour's messages are handed over, but the sink never gets its changes.
+    with monkeypatch.context() as patch:
+        real, calls = fares.each_batch, []
+
+        def stop_later(*args):
+            calls.append(args)
+            if len(calls) == 2:
+                raise Stopped
+            return real(*args)
+
+        patch.setattr(fares, "each_batch", stop_later)
+        with pytest.raises(Stopped):
+            fares.deliver_hours(spark, messages, root)
+    for _ in range(2):
+        ok, why = same_rows(fares.deliver_hours(spark, messages, root).appended().collect(), expected)
+        assert ok, why
 
 
 def test_a_version_stays_readable_while_later_ones_are_committed(spark, scratch):
     store = SnapshotStore(spark, f"{scratch}/held_store")
     store.commit(0, {"n": spark.range(1)})
     held = store.read()["n"]
-    for version in range(1, 6):
+    for version in (1, 999, 1000, 1001):
         store.commit(version, {"n": spark.range(version + 1)})
-    assert held.count() == 1
-    assert store.read()["n"].count() == 6
-    assert store.read(before=5)["n"].count() == 5
+    assert held.count() == 1 and store.latest_version() == 1001
+    assert [store.read(before=v)["n"].count() for v in (1002, 1001, 1000, 999, 1)] == [1002, 1001, 1000, 2, 1]
+    assert store.read(before=0) is None
+    assert list(store.versions_after(1)) == [999, 1000, 1001] and list(store.versions_after(999)) == [1000, 1001]
 
 
 def test_airport_count_follows_later_messages(spark, hourly, scratch):
@@ -161,7 +212,7 @@ def test_airport_count_follows_later_messages(spark, hourly, scratch):
     early = F.hour("timestamp") < 14
     root = f"{scratch}/follow_job"
     _write_split(messages, f"{target_dir}/trip_messages.parquet", [early])
-    first = streams.airport_pickups_backfill_follow(spark, target_dir, root=root).agg(F.sum("cnt")).first()[0]
+    first = streams.airport_pickups_backfill_follow(spark, target_dir, root=root, options=ONE_BATCH_PER_FILE).agg(F.sum("cnt")).first()[0]
     _write_split(messages, f"{target_dir}/trip_messages.parquet", [~early])
     counts = streams.airport_pickups_backfill_follow(spark, target_dir, root=root)
     _, expected = duck(hourly, sql.AIRPORT_PICKUPS_BACKFILL_FOLLOW)
@@ -170,6 +221,24 @@ def test_airport_count_follows_later_messages(spark, hourly, scratch):
     assert first < counts.agg(F.sum("cnt")).first()[0]
 
 
+def test_airport_count_starts_while_ingest_goes_on(spark, hourly, scratch, monkeypatch):
+    """When the count starts, the table holds some trips and ingest is still running."""
+    seen, real = [], streams.stored_trip_stream
+
+    def observed(spark, table):
+        stored = spark.read.parquet(table).count()
+        seen.append((stored, [q.isActive for q in spark.streams.active]))
+        return real(spark, table)
+
+    monkeypatch.setattr(streams, "stored_trip_stream", observed)
+    root = f"{scratch}/follow_running"
+    counts = streams.airport_pickups_backfill_follow(spark, hourly, root=root, options=ONE_BATCH_PER_FILE)
+    ok, why = same_rows(counts.collect(), duck(hourly, sql.AIRPORT_PICKUPS_BACKFILL_FOLLOW)[1])
+    assert ok, why
+    stored, active = seen[0]
+    assert 0 < stored < spark.read.parquet(f"{root}/trips").count() and active == [True]
+
+
 def test_fare_windows_of_a_topic_without_trips(spark, hourly, scratch):
     folder = f"{scratch}/no_trips"
     spark.read.parquet(f"{hourly}/taxi_zone.parquet").write.parquet(f"{folder}/taxi_zone.parquet")
@@ -190,5 +259,8 @@ def test_rebuilt_enriched_trips_have_the_new_zone_names(spark, data_root, scratc
     odd, root = f"{data_root}/odd", f"{scratch}/renamed"
     streams.trip_stream_ingest(spark, odd, root=root)
     zones = scan_zone_parquet(spark, f"{odd}/taxi_zone.parquet").withColumn("zone", F.concat(F.lit("new "), "zone"))
-    names = streams.rebuild_tables(spark, f"{root}/trips", zones, f"{root}/views")["enrich_trips_with_zones"].select("pickup_zone").distinct()
+    rebuilt = streams.start_rebuild(spark, f"{root}/trips", zones, f"{root}/views")
+    for view in rebuilt.values():
+        view.query.awaitTermination()
+    names = rebuilt["enrich_trips_with_zones"].rows().select("pickup_zone").distinct()
     assert {r[0][:4] for r in names.where("pickup_zone is not null").collect()} == {"new "}
