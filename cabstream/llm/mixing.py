@@ -8,6 +8,8 @@ deals the drawn blocks to shards, and each shard is put in random order.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 DIGIT = 10
 CELLS = 1 << DIGIT
 DIGITS = 6
-BROADCAST_ROWS = 200_000
+#: Words of a shard that one task sorts and writes.
+PART = 20_000_000
 
 Source = str | None
 
@@ -104,6 +107,11 @@ def plan_mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, shar
     Documents without words give nothing and have no takes. The driver holds at
     most 1,024 sums for each source; sources are few, since each needs a weight.
     """
+    return _planned(docs, weigh, share, most, shards, seed)[0]
+
+
+def _planned(docs: DataFrame, weigh, share: float, most: float, shards: int, seed: int) -> tuple[DataFrame, float]:
+    """The plan and how many words it takes."""
     spark = docs.sparkSession
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs["source"].cast("string").alias("source"),
                        word_count(docs["text"]).alias("size"),
@@ -127,16 +135,13 @@ def plan_mix(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, shar
         [(s, cell, sizes[s], targets[s], passes[s][0], *ends[s], drawn) for s, cell, drawn in table]
         + [(s, -1, sizes.get(s, 0), targets.get(s, 0.0), 0, 1, 0, 0, 1, []) for s in everyone],
         "of string, cell bigint, source_size bigint, target double, passes int, digits int, prefix bigint, cut bigint, within bigint, shards array<int>")
-    if len(table) <= BROADCAST_ROWS:
-        plan = F.broadcast(plan)
     here = F.when(F.col("size") > 0, _prefix(F.col("place"), 1)).otherwise(F.lit(-1))
-    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (here == F.col("cell")), "left")
+    joined = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")) & (here == F.col("cell")), "left")
     at = F.expr(f"shiftrightunsigned(place, 64 - {DIGIT} * digits)")
     last = (F.when(at < F.col("prefix"), F.col("size"))
             .when(at == F.col("prefix"), F.expr("size * cut div within")).otherwise(F.lit(0)).cast("bigint"))
-    return joined.withColumn("last", last).select("doc", "size", "place", "source_size", "target", F.expr(
-        "filter(transform(shards, (s, i) -> struct(if(i < passes, size, last) as words, s as shard, i as pass)), x -> x.words > 0)"
-    ).alias("takes"))
+    takes = F.expr("filter(transform(shards, (s, i) -> struct(if(i < passes, size, last) as words, s as shard, i as pass)), x -> x.words > 0)")
+    return joined.withColumn("last", last).select("doc", "size", "place", "source_size", "target", takes.alias("takes")), sum(targets.values())
 
 
 def _dealt(sources, sizes, cells, passes, ends, shards, seed) -> list[tuple[Source, int, list[int]]]:
@@ -165,14 +170,20 @@ def _dealt(sources, sizes, cells, passes, ends, shards, seed) -> list[tuple[Sour
 def mix_sources(docs: DataFrame, weigh, share: float = 1.5, most: float = 2.0, shards: int = 64, seed: int = 7) -> DataFrame:
     """The mix itself: all columns of ``docs``, a row for each time that a document is drawn.
 
-    Rows lie shard by shard, in random order within each. The one document of a
-    source that only fills up its target keeps its first words.
+    Rows lie shard by shard, in random order within each. A shard of more than
+    ``PART`` words is written in several parts, to which its documents go at
+    random, so a task's share does not grow with the corpus. The one document of a
+    source that only fills up its target keeps its first words. Null and empty
+    texts have no words, so the mix has none of them.
     """
-    drawn = plan_mix(docs, weigh, share, most, shards, seed).select("doc", "size", "place", F.explode("takes").alias("take"))
+    plan, words = _planned(docs, weigh, share, most, shards, seed)
+    parts = max(1, math.ceil(words / shards / PART))
+    part = F.pmod(F.xxhash64(F.lit(seed), "place", "take.pass"), F.lit(parts))
+    drawn = plan.select("doc", "size", "place", F.explode("takes").alias("take")).withColumn("part", part)
     piece = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
     start = F.array_join(F.slice(F.regexp_extract_all(F.col("doc.text"), F.lit(piece), F.lit(0)), 1, F.col("take.words").cast("int")), "")
     text = F.when(F.col("take.words") < F.col("size"), start).otherwise(F.col("doc.text"))
-    return (drawn.repartition(shards, "take.shard").sortWithinPartitions("take.shard", F.xxhash64("place", "take.pass"))
+    return (drawn.repartition(shards * parts, "take.shard", "part").sortWithinPartitions("take.shard", "part", F.xxhash64("place", "take.pass"))
             .select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns)))
 
 

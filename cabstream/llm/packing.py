@@ -101,7 +101,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP)
     only. ``pieces`` is read twice, so it should be a stored table.
     """
     groups = max(1, round(pieces.count() / group))
-    lot, of = "_lot", "_group"
+    lot, of = (next(n for n in (name + "_" * i for i in range(len(pieces.columns) + 1)) if n not in pieces.columns) for name in ("lot", "of"))
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()

@@ -6,12 +6,14 @@ may overlap: disguised or unusual forms, and secret keys. Boosted trees, given a
 span's form and surroundings, decide on those that pass their kind's check. The
 trees learn from spans whose nature is plain: personal data in its own place, also
 disguised, against the same forms where they mean something else, such as columns of
-numbers, web addresses, order numbers and digests.
+numbers, web addresses, order numbers and digests, and against names, paths and lists
+of numbers made of the texts' own words.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,8 +29,8 @@ from cabstream.llm.stored import extended_schema
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 STRICT = KINDS[:4]
-#: Bounds of the training sample: documents, and their length in characters.
-SAMPLE, LONGEST = 4000, 100_000
+#: Most documents that the trees are trained on.
+SAMPLE = 4000
 #: Share of right spans that a threshold must reach on documents kept from training, and the fewest spans to tell.
 PRECISION, LEAST_SPANS = 0.98, 5
 
@@ -58,6 +60,9 @@ _CUES = {
 _ASSIGNED = re.compile(r"(?:token|key|secret|password|credential)s?[\"']?\s*[:=]\s*[\"']?$", re.I)
 
 _OTHER = re.compile(r"(?:order|invoice|isbn|serial|part|version|release|commit|digest|checksum|sha-?[0-9]*|md5|hash|=)(?: (?:no\.?|number|id))?\s?[:#]?\s?$", re.I)
+_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_VOWELS = frozenset("aeiouAEIOU")
+_WORD = re.compile(r"[A-Za-z]{2,14}")
 _IN_URL = re.compile(r"://\S*$")
 _NUMERIC = "0123456789 \t\r\n()+.,;|-"
 #: Digits right before and after a span from which on it is part of a column or table of numbers.
@@ -118,6 +123,12 @@ def _entropy(found: str) -> float:
     return -sum(n / len(found) * math.log2(n / len(found)) for n in Counter(found).values())
 
 
+def _wording(found: str) -> tuple[float, float, float]:
+    """How much a span looks like words: letters in each run of one case, the longest run, and the share of vowels."""
+    runs, letters = [len(r) for r in _RUN.findall(found)], sum(c.isalpha() for c in found)
+    return letters / max(1, len(runs)), max(runs, default=0), sum(c in _VOWELS for c in found) / max(1, letters)
+
+
 def _digits_around(text: str, span: Span) -> int:
     """How many digits stand next to a span with no word between, up to 60 characters away."""
     before, after = text[max(0, span[0] - 60):span[0]], text[span[2]:span[2] + 60]
@@ -133,7 +144,7 @@ def features(text: str, span: Span) -> list[float]:
     digits = sum(groups)
     return [number, end - start, digits, digits / len(found), len(groups), groups[0], groups[-1], max(groups),
             sum(c.isupper() for c in found) / len(found), sum(not c.isalnum() for c in found), _entropy(found),
-            found[0] in "+(", before[-1:] in ("\"", "'", ":", "="),
+            *_wording(found), found[0] in "+(", before[-1:] in ("\"", "'", ":", "="),
             bool(_CUES[KINDS[number]].search(before)), bool(_ASSIGNED.search(before)), bool(_OTHER.search(before)),
             bool(_IN_URL.search(text[max(0, start - 200):start])), _digits_around(text, span)]
 
@@ -161,6 +172,9 @@ def _variants(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
         places += [(before, found * 8, after, 1), ("https://api.example.com/v1?token=", found, after, 1)]
     else:
         places += [(before, found, f" {found}{after}", 1), (f"{before}{found} ", found, after, 1)]
+    national = re.sub(r"^\+?[0-9]{1,3}[ .-]", "", found)
+    if kind == "phone" and valid(kind, national):
+        places.append((before, national, after, 1))
     if kind in ("card", "phone"):
         places += [(f"{loose} " * left, loose, f" {loose}" * (5 - left), 0) for left in (0, 2, 5)]
     places += [(f"{before}{word} ", loose, after, 0) for word in (("commit", "sha256:") if kind == "secret" else ("order no.", "version"))]
@@ -168,6 +182,23 @@ def _variants(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
         yield left + form + right, (len(left), number, len(left) + len(form)), label
 
 
+def _ordinary(text: str, rng: random.Random) -> Iterator[tuple[str, Span, int]]:
+    """Names, paths and lists of numbers as people write them, from a text's own words: valid forms, but no personal data."""
+    words = _WORD.findall(text)
+    if len(words) < 8:
+        return
+    some, number = rng.sample(words, 6), rng.choice((1, 3, 8, 64, 2024, 10_000))
+    small = [w.lower() for w in some]
+    numbers = [str(rng.choice((rng.randrange(10, 6000), 100 * rng.randrange(1, 60)))) for _ in range(rng.randrange(5, 11))]
+    forms = (f"/{'/'.join(small)}{number}", f"{'/'.join(small[:3])}{number}/{'-'.join(small[3:])}", f"{'_'.join(small[:4])}_{number}",
+             f"{'-'.join(small)}-v{number}", "".join(w.capitalize() for w in some[:4]) + str(number), " ".join(numbers))
+    for form in forms:
+        where = f"{some[4]} {form} {some[5]}"
+        for span in proposals(where):
+            if valid(KINDS[span[1]], where[span[0]:span[2]]):
+                yield where, span, 0
+
+
 @dataclass
 class Detector:
     trees: BoostedTrees | None
@@ -195,7 +226,13 @@ def fit_detector(texts: list[str]) -> Detector:
     A kind without enough plain cases gets no threshold, so nothing is added to it.
     """
     rows, labels, kinds, held = [], [], [], []
+    rng = random.Random(len(texts))
     for i, text in enumerate(texts):
+        for where, case, answer in _ordinary(text, rng):
+            rows.append(features(where, case))
+            labels.append(answer)
+            kinds.append(case[1])
+            held.append(i % 3 == 0)
         strict = set(strict_spans(text))
         for span in sorted({*proposals(text), *strict}):
             label = _label(text, span, strict)
@@ -224,8 +261,8 @@ def fit_detector(texts: list[str]) -> Detector:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Detector:
-    """Train on at most ``sample`` documents that have a digit or an @, of up to 100,000 characters, drawn by a hash of their id."""
-    some = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= LONGEST) & F.col("doc_id").isNotNull())
+    """Train on at most ``sample`` documents that have a digit or an @, drawn by a hash of their id; they come to the driver whole."""
+    some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull())
     chosen = some.select(F.col("doc_id").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
     rows = some.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("doc_id", "text").toArrow()
     return fit_detector(rows.sort_by("doc_id").column("text").to_pylist())

@@ -24,18 +24,18 @@ def _bytes_of_symbols() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Encodes texts to the ids of a ``tokenizers`` file; names of special tokens are ordinary text."""
+    """Encodes texts to the ids of a ``tokenizers`` file, which also reads names of special tokens as such."""
 
     def __init__(self, model: str):
         content, symbols = json.loads(model), _bytes_of_symbols()
         special = {t["content"] for t in content["added_tokens"]}
+        self._special = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
         ranks = {bytes(symbols[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
         self._fast = tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._plain = Tokenizer.from_str(model)
-        self._plain.encode_special_tokens = True
 
     def __call__(self, text: str) -> list[int]:
-        if len(text) >= 100_000 and _LONG_GAP.search(text):
+        if self._special.search(text) or len(text) >= 100_000 and _LONG_GAP.search(text):
             return self._plain.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 

@@ -3,8 +3,10 @@
 A linear-chain conditional random field tags words as toxic or not. It is
 trained on words whose labels follow from labelled documents: a word is toxic
 there if the document is, and if the word or one of its beginnings is many times
-more common in toxic documents. Each word's probability comes from the
-forward-backward pass; a document's score follows from their sum.
+more common in toxic documents. Each word's probability comes from a
+forward-backward pass over the whole text; a document's score follows from their
+sum. Words without evidence all look alike, so the pass crosses a run of them in
+one step, by a power of one matrix, and sums their probabilities in closed form.
 """
 
 from __future__ import annotations
@@ -22,13 +24,11 @@ from cabstream.llm.stored import extended_schema
 from cabstream.llm.words import WordHasher, mix, text_chunks
 
 PREFIXES = (4, 5, 6, 7)
-#: Bounds of the training sample: documents of each label, and their length in characters.
-TOXIC_SAMPLE, CLEAN_SAMPLE, LONGEST = 3000, 6000, 100_000
+#: Bounds of the training sample: documents of each label.
+TOXIC_SAMPLE, CLEAN_SAMPLE = 3000, 6000
 #: A word or beginning is evidence if so many toxic documents, and such a share of them, have it, and if it is so many
 #: times as common there. The share keeps out the rare words of a document with many near copies.
 LEAST_TOXIC, LEAST_SHARE, EVIDENCE, STRONG = 5, 0.01, 3.0, 10.0
-#: Words without evidence on either side of one with it that belong to the same chain.
-MARGIN = 3
 _SLOTS = 1 << 20
 
 
@@ -66,59 +66,98 @@ class Evidence:
         return word, which
 
 
-def _chains(words: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chains around words with evidence: all words in them, and the chain of each.
+def _nodes(words: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a text's chain is looked at word by word: those with evidence, the first and the last.
 
-    ``words`` are places of the words with evidence, ascending; ``documents`` is
-    the document of every word. A chain stays within its document.
+    ``words`` are places of words with evidence; ``documents`` is the document of every word, ascending. Returns the
+    places, each one's document, and how many other words lie between it and the one before in its document.
     """
-    first = np.searchsorted(documents, documents[words])
-    last = np.searchsorted(documents, documents[words], "right")
-    starts, ends = np.maximum(words - MARGIN, first), np.minimum(words + MARGIN + 1, last)
-    new = np.ones(len(words), bool)
-    new[1:] = (starts[1:] > ends[:-1]) | (first[1:] != first[:-1])
-    chain_starts = starts[new]
-    chain_ends = ends[np.append(np.flatnonzero(new)[1:] - 1, len(words) - 1)] if len(words) else ends
-    lengths = chain_ends - chain_starts
-    chain = np.repeat(np.arange(len(lengths)), lengths)
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(chain_starts, lengths), chain
-
-
-def marginals(emission: np.ndarray, chain: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edge = np.flatnonzero(documents[1:] != documents[:-1])
+    ends = np.array([0, len(documents) - 1] if len(documents) else [], np.int64)
+    places = np.unique(np.concatenate([words, edge, edge + 1, ends]))
+    chain = documents[places]
+    gaps = np.diff(places, prepend=-1) - 1
+    gaps[np.flatnonzero(np.diff(chain, prepend=-1))] = 0
+    return places, chain, gaps
+
+
+@dataclass
+class Marginals:
+    """Chances that words are toxic: of each node, their sum over the plain words before it, and the transitions expected."""
+
+    toxic: np.ndarray
+    plain: np.ndarray
+    pairs: np.ndarray
+    likely: tuple[np.ndarray, np.ndarray]
+
+
+def marginals(emission: np.ndarray, chain: np.ndarray, gaps: np.ndarray, plain: float, transition: np.ndarray) -> Marginals:
     """Forward-backward over many chains at once.
 
-    ``emission`` is each word's log odds of being toxic, ``transition`` the 2 x 2
-    log weights of neighbouring states. Returns each word's probability, and the
-    expected number of each transition. Chains of like length go together.
+    ``emission`` is each node's log odds of being toxic and ``plain`` that of the words in the ``gaps`` before nodes;
+    ``transition`` holds the 2 x 2 log weights of neighbouring states. Chains of like length go together. ``likely``
+    lists plain words that are more likely toxic than not, by node and distance back from it.
     """
-    lengths = np.bincount(chain) if len(chain) else np.zeros(0, int)
-    starts, order = np.cumsum(lengths) - lengths, np.argsort(lengths, kind="stable")
-    out, pairs, weights = np.zeros(len(emission)), np.zeros((2, 2)), np.exp(transition)
-    at = 0
-    while at < len(order):
-        end = int(np.searchsorted(lengths[order], 2 * lengths[order[at]], "right"))
-        group = order[at:end]
-        size, steps = lengths[group], np.arange(lengths[group].max())
-        inside = steps < size[:, None]
-        place = np.where(inside, starts[group][:, None] + steps, 0)
-        toxic = 1 / (1 + np.exp(-np.clip(emission[place], -30, 30)))
-        psi = np.where(inside[..., None], np.stack([1 - toxic, toxic], axis=2), 1.0)
-        forward, backward = np.empty_like(psi), np.ones_like(psi)
-        forward[:, 0] = psi[:, 0] / psi[:, 0].sum(axis=1, keepdims=True)
-        for t in steps[1:]:
-            step = (forward[:, t - 1] @ weights) * psi[:, t]
-            forward[:, t] = step / step.sum(axis=1, keepdims=True)
-        for t in steps[-2::-1]:
-            step = (backward[:, t + 1] * psi[:, t + 1]) @ weights.T
-            backward[:, t] = np.where(inside[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1.0)
-        both = forward * backward
-        both /= both.sum(axis=2, keepdims=True)
-        out[place[inside]] = both[..., 1][inside]
-        if len(steps) > 1:
-            joint = forward[:, :-1, :, None] * weights * (psi * backward)[:, 1:, None, :]
-            pairs += (joint / joint.sum(axis=(2, 3), keepdims=True))[inside[:, 1:]].sum(axis=0)
-        at = end
-    return out, pairs
+    n, weights = len(emission), np.exp(transition)
+    toxic = 1 / (1 + np.exp(-np.clip(np.append(emission, plain), -30, 30)))
+    psi, alone = np.stack([1 - toxic[:n], toxic[:n]], axis=1), np.array([1 - toxic[n], toxic[n]])
+    # One plain word's step has two eigenvalues; relative to the larger, k steps are lasting + fading * ratio ** k.
+    values, vectors = np.linalg.eig(weights * alone)
+    first, second = np.argsort(-np.abs(values))
+    inverse, ratio = np.linalg.inv(vectors), float(values[second] / values[first])
+    lasting, fading = np.outer(vectors[:, first], inverse[first]), np.outer(vectors[:, second], inverse[second])
+    power = ratio ** gaps.astype(float)
+    steps_in = (lasting + fading * power[:, None, None]) @ weights
+
+    forward, backward = psi.copy(), np.ones((n, 2))
+    starts = np.flatnonzero(np.diff(chain, prepend=-1)) if n else np.zeros(0, int)
+    lengths = np.diff(np.append(starts, n))
+    order = np.argsort(-lengths, kind="stable")
+    longest = lengths[order]
+    for t in range(1, int(lengths.max(initial=0))):
+        here = starts[order[:np.searchsorted(-longest, -t, "left")]] + t
+        step = np.einsum("ia,iab->ib", forward[here - 1], steps_in[here]) * psi[here]
+        forward[here] = step / step.sum(axis=1, keepdims=True)
+    for t in range(int(lengths.max(initial=0)) - 1, 0, -1):
+        here = starts[order[:np.searchsorted(-longest, -t, "left")]] + t
+        step = np.einsum("iab,ib->ia", steps_in[here], psi[here] * backward[here])
+        backward[here - 1] = step / step.sum(axis=1, keepdims=True)
+    both = forward * backward
+
+    later = np.setdiff1d(np.arange(n), starts)
+    k, power = gaps[later].astype(float)[:, None], power[later, None]
+    into = psi[later] * backward[later]
+    ahead = into @ weights.T
+    before = [forward[later - 1] @ m for m in (lasting, fading)]
+    after = [ahead @ m.T for m in (lasting, fading)]
+    reached = before[0] + before[1] * power
+    total = (reached * ahead).sum(axis=1, keepdims=True)
+    series = (1 - power) / (1 - ratio)
+    inside = (k * before[0] * after[0] + series * before[0] * after[1] + ratio * series * before[1] * after[0] + k * power * before[1] * after[1]) / total
+
+    def crossed(a: np.ndarray, b: np.ndarray, times: np.ndarray) -> np.ndarray:
+        return (a * times / total).T @ b
+
+    plain_pairs = (crossed(before[0], after[0], k) + crossed(before[0], after[1], series) + crossed(before[1], after[0], series)
+                   + crossed(before[1], after[1], k * ratio ** np.maximum(k - 1, 0)))
+    pairs = plain_pairs * (weights * alone / values[first]) + crossed(reached, into, np.ones_like(k)) * weights
+
+    def chance(which: np.ndarray, back: np.ndarray) -> np.ndarray:
+        """That the word ``back`` places before a node is toxic."""
+        left = before[0][which, 1] + before[1][which, 1] * ratio ** (k[which, 0] - back + 1)
+        return left * (after[0][which, 1] + after[1][which, 1] * ratio ** (back - 1)) / total[which, 0]
+
+    wide = np.flatnonzero(k[:, 0] > 0)
+    size = k[wide, 0]
+    near = np.max([chance(wide, np.clip(b, 1, size)) for b in (1, 2, size - 1, size)], axis=0) if len(wide) else size
+    wide = wide[near >= 0.5]
+    size = k[wide, 0].astype(int)
+    which = np.repeat(wide, size)
+    back = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + 1
+    found = chance(which, back.astype(float)) >= 0.5
+    sums = np.zeros(n)
+    sums[later] = inside[:, 1]
+    return Marginals(both[:, 1] / both.sum(axis=1), sums, pairs, (later[which[found]], back[found]))
 
 
 @dataclass
@@ -129,17 +168,17 @@ class ToxicityModel:
     transition: np.ndarray
     score: np.ndarray
 
-    def tag(self, hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words with evidence and their probability of being toxic."""
-        return self.weigh(*self.evidence.find(hashes), documents)
+    def weigh(self, word: np.ndarray, which: np.ndarray, documents: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``n`` documents, the sum of all its words' chances to be toxic; and the words more likely toxic than not.
 
-    def weigh(self, word: np.ndarray, which: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same, given the words and their evidence."""
-        seen = np.unique(word)
-        places, chain = _chains(seen, documents)
+        ``word`` and ``which`` are the words with evidence and the evidence they have.
+        """
+        places, chain, gaps = _nodes(np.unique(word), documents)
         emission = self.bias + np.bincount(np.searchsorted(places, word), self.weights[which], len(places))
-        toxic, _ = marginals(emission, chain, self.transition)
-        return seen, toxic[np.searchsorted(places, seen)]
+        found = marginals(emission, chain, gaps, self.bias, self.transition)
+        node, back = found.likely
+        likely = np.concatenate([places[found.toxic >= 0.5], places[node] - back])
+        return np.bincount(chain, found.toxic + found.plain, n), np.sort(likely)
 
     def scores(self, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Probability that a document with this sum over toxic words, and this many words, is toxic."""
@@ -222,30 +261,34 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float, steps: int = 150) -> T
     """Train on texts with labels; ``share`` is the share of toxic documents outside the sample."""
     if toxic.all() or not toxic.any():
         odds = np.log(max(share, 1e-6) / max(1 - share, 1e-6))
-        return ToxicityModel(Evidence(np.zeros(0, np.uint64)), np.zeros(0), 0.0, np.zeros((2, 2)), np.array([odds, 0, 0, 0]))
+        return ToxicityModel(Evidence(np.zeros(0, np.uint64)), np.zeros(0), -30.0, np.zeros((2, 2)), np.array([odds, 0, 0, 0]))
     family, of_toxic, words = _families(texts, toxic)
     known, ratio = _rates(texts, family, of_toxic)
     evidence = Evidence(known)
     word, which, documents = _found(texts, evidence)
-    places, chain = _chains(np.unique(word), documents)
+    places, chain, gaps = _nodes(np.unique(word), documents)
     at = np.searchsorted(places, word)
     labels = np.zeros(len(places))
     labels[at[toxic[documents[word]] & (ratio[which] >= STRONG)]] = 1
 
-    weights, bias, transition = np.zeros(len(known)), 0.0, np.zeros((2, 2))
-    pairs = np.zeros((2, 2))
-    joined = chain[1:] == chain[:-1]
-    np.add.at(pairs, (labels[:-1][joined].astype(int), labels[1:][joined].astype(int)), 1)
+    odds = (labels.sum() + 1) / (len(documents) + 2)
+    weights, bias, transition = np.zeros(len(known)), float(np.log(odds / (1 - odds))), np.zeros((2, 2))
+    pairs, joined = np.zeros((2, 2)), np.flatnonzero(chain[1:] == chain[:-1]) + 1
+    left, right, wide = labels[joined - 1].astype(int), labels[joined].astype(int), gaps[joined] > 0
+    np.add.at(pairs, (left, np.where(wide, 0, right)), 1)
+    np.add.at(pairs, (0, right[wide]), 1)
+    pairs[0, 0] += (gaps[joined][wide] - 1).sum()
     squares = [np.full(len(known), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     for _ in range(steps):
-        found, expected = marginals(bias + np.bincount(at, weights[which], len(places)), chain, transition)
-        miss = labels - found
-        slopes = [np.bincount(which, miss[at], len(known)) - 0.1 * weights, miss.sum() - 0.1 * bias, pairs - expected - 0.1 * transition]
+        found = marginals(bias + np.bincount(at, weights[which], len(places)), chain, gaps, bias, transition)
+        miss = labels - found.toxic
+        slopes = [np.bincount(which, miss[at], len(known)) - 0.1 * weights, miss.sum() - found.plain.sum() - 0.1 * bias,
+                  pairs - found.pairs - 0.1 * transition]
         squares = [s + g * g for s, g in zip(squares, slopes, strict=True)]
         weights, bias, transition = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((weights, bias, transition), slopes, squares, strict=True))
     model = ToxicityModel(evidence, weights, float(bias), transition, np.zeros(4))
-    seen, found = model.weigh(word, which, documents)
-    inputs = _inputs(np.bincount(documents[seen], found, len(toxic)), words)
+    sums, _ = model.weigh(word, which, documents, len(toxic))
+    inputs = _inputs(sums, words)
     importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
     for _ in range(30):
         p = model.scores(np.expm1(inputs[:, 1]), np.expm1(inputs[:, 3]))
@@ -259,15 +302,14 @@ def train(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
     """Train on a bounded sample of the labelled documents, drawn by a hash of their id.
 
     ``labels`` needs doc_id and toxic (0 or 1; other rows are passed over). At most
-    ``toxic_sample`` and ``clean_sample`` documents of up to 100,000 characters
-    come to the driver.
+    ``toxic_sample`` and ``clean_sample`` documents come to the driver, whole.
     """
     rows = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     sample = [rows.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for kind, most in ((1, toxic_sample), (0, clean_sample))]
     chosen = F.broadcast(sample[0].union(sample[1]).distinct().withColumnRenamed("doc_id", "chosen"))
     table = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen"))
-             .where(F.length("text") <= LONGEST).select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
+             .where(F.col("text").isNotNull()).select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     return fit(table.column("text").combine_chunks(), table.column("toxic").to_numpy().astype(bool), float(share))
 
@@ -288,12 +330,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for _, data, offsets in text_chunks(batch.column("text")):
                 starts, ends, hashes = hasher(data, PREFIXES)
                 documents = np.searchsorted(offsets, starts, "right") - 1
-                seen, toxic = model.tag(hashes, documents)
                 n = len(offsets) - 1
-                scores.append(model.scores(np.bincount(documents[seen], toxic, n), np.bincount(documents, minlength=n)))
+                sums, likely = model.weigh(*model.evidence.find(hashes), documents, n)
+                scores.append(model.scores(sums, np.bincount(documents, minlength=n)))
                 place = np.cumsum((data & 0xC0) != 0x80)
                 rows = [[] for _ in range(n)]
-                for i in seen[toxic >= 0.5]:
+                for i in likely:
                     before = place[offsets[documents[i]]]
                     rows[documents[i]].append({"start": int(place[starts[i]] - before), "end": int(place[ends[i]] - before)})
                 spans += rows

@@ -28,8 +28,8 @@ VOTERS = {
     "capital_share": (0.5, 0.15),
     "pipes_per_word": (0.2, 0.01),
 }
-#: Bounds of the training sample: documents, and their length in characters.
-SAMPLE, LONGEST = 8000, 100_000
+#: Most documents that the scorer is trained on.
+SAMPLE = 8000
 SIZE = 1 << 18
 FALSE_ALARM = 0.002
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&<>!~^_=|"))
@@ -154,11 +154,11 @@ def count_votes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame, sample: int = SAMPLE) -> tuple[LabelModel, Scorer]:
     """Estimate the heuristics' accuracies on all of ``docs`` (doc_id, text), then fit the scorer.
 
-    The scorer learns from at most ``sample`` documents of up to 100,000
-    characters, drawn by a hash of their id. Without documents it finds none bad.
+    The scorer learns from at most ``sample`` documents, drawn by a hash of their
+    id, which come to the driver whole. Without documents it finds none bad.
     """
     votes, counts = count_votes(docs)
-    some = docs.where((F.length("text") <= LONGEST) & F.col("doc_id").isNotNull())
+    some = docs.select("doc_id", "text").where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     chosen = some.select(F.col("doc_id").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
     texts = some.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("doc_id", "text").toArrow().sort_by("doc_id")
     if not len(votes):

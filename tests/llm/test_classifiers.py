@@ -7,27 +7,36 @@ import numpy as np
 import pytest
 
 from cabstream.llm import toxicity, weak_labels
-from cabstream.llm.toxicity import marginals, score_toxicity
+from cabstream.llm.toxicity import _nodes, marginals, score_toxicity
 
 
 def test_marginals_equal_those_of_all_labellings():
+    """Three texts of 1, 6 and 9 words; those without evidence all have the same odds."""
     rng = np.random.default_rng(8)
-    emission, transition = rng.normal(size=9), rng.normal(size=(2, 2))
-    chain = np.array([0, 1, 1, 1, 1, 1, 2, 2, 2])
-    expected, pairs = np.zeros(9), np.zeros((2, 2))
-    for c in range(3):
-        places, total, seen, moves = np.flatnonzero(chain == c), 0.0, np.zeros(9), np.zeros((2, 2))
-        for states in itertools.product((0, 1), repeat=len(places)):
-            steps = list(itertools.pairwise(states))
-            weight = np.exp(sum(emission[p] for p, s in zip(places, states, strict=True) if s) + sum(transition[s] for s in steps))
-            total += weight
-            seen[places] += weight * np.array(states)
-            for s in steps:
-                moves[s] += weight
-        expected += seen / total
-        pairs += moves / total
-    found, counts = marginals(emission, chain, transition)
-    assert found == pytest.approx(expected) and counts == pytest.approx(pairs)
+    documents = np.repeat([0, 1, 2], [1, 6, 9])
+    for scale in (1, 3):
+        plain, transition, word = scale * rng.normal(), scale * rng.normal(size=(2, 2)), np.array([2, 11, 12])
+        odds = np.full(16, plain)
+        odds[word] += scale * rng.normal(size=3)
+        expected, pairs = np.zeros(16), np.zeros((2, 2))
+        for c in range(3):
+            places, total, seen, moves = np.flatnonzero(documents == c), 0.0, np.zeros(16), np.zeros((2, 2))
+            for states in itertools.product((0, 1), repeat=len(places)):
+                steps = list(itertools.pairwise(states))
+                weight = np.exp(sum(odds[p] for p, s in zip(places, states, strict=True) if s) + sum(transition[s] for s in steps))
+                total += weight
+                seen[places] += weight * np.array(states)
+                for s in steps:
+                    moves[s] += weight
+            expected += seen / total
+            pairs += moves / total
+        places, chain, gaps = _nodes(word, documents)
+        found = marginals(odds[places], chain, gaps, plain, transition)
+        assert found.toxic == pytest.approx(expected[places]) and found.pairs == pytest.approx(pairs)
+        sums = np.bincount(chain, found.toxic + found.plain)
+        assert sums == pytest.approx(np.bincount(documents, expected))
+        between = np.setdiff1d(np.arange(16), places)
+        assert sorted(places[found.likely[0]] - found.likely[1]) == between[expected[between] >= 0.5].tolist()
 
 
 def insults(n=900):

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cabstream.llm import mixing
 from cabstream.llm.mixing import deal, in_turns, mix_sources, plan_mix, share_out
 
 
@@ -45,6 +46,14 @@ def test_reruns_agree_and_rows_hold_the_taken_words(documents):
     assert sum(n * words(r[1]) for r, n in mixed[0].items()) == planned
 
 
+def test_large_shards_are_written_in_parts(documents, monkeypatch):
+    rows = corpus()
+    whole = Counter(map(tuple, mix_sources(documents(*rows), in_turns, shards=4).collect()))
+    monkeypatch.setattr(mixing, "PART", 2000)
+    parts = mix_sources(documents(*rows), in_turns, shards=4)
+    assert parts.rdd.getNumPartitions() > 4 and Counter(map(tuple, parts.collect())) == whole
+
+
 def test_full_sources_pass_their_share_on():
     found = share_out({"a": 10, "b": 1000, "c": 1000}, {"a": 3, "b": 1, "c": 2}, 3015)
     assert found == pytest.approx({"a": 20, "b": 2995 / 3, "c": 2995 * 2 / 3})

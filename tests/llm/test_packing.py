@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabstream.llm.packing import pack_documents, place_pieces, token_pieces
+from cabstream.llm.packing import pack_documents, pack_pieces, place_pieces, token_pieces
 
-TEXTS = [None, "", " ", "Plain words, isn't it?", "a b c \n\n  d", "naïve café 東京 🙂\r\n", "\x00\x01", "<|endoftext|> stays text",
-         "12345 678", "x" * 3000, "word " * 5000, "  " * 700 + "end"]
+TEXTS = [None, "", " ", "Plain words, isn't it?", "a b c \n\n  d", "naïve café 東京 🙂\r\n", "\x00\x01", "<|endoftext|> is one id<|endoftext|>",
+         "12345 678", "x" * 3000, "word " * 5000, "  " * 700 + "end", "a" + " " * 100_001 + "b"]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,6 @@ def model():
 
 def test_pieces_join_to_the_tokens_of_each_text(documents, model):
     plain = Tokenizer.from_str(model)
-    plain.encode_special_tokens = True
     rows = token_pieces(documents(*enumerate(TEXTS)), model, 512).collect()
     for i, text in enumerate(TEXTS):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
@@ -65,5 +65,12 @@ def test_pieces_that_fill_each_other_exactly_do():
     assert len(set(sequences)) == 3
 
 
+def test_pieces_may_have_any_columns(documents, model):
+    pieces = token_pieces(documents((1, "a b"), (2, "c")), model, 512)
+    names = ("lot", "of", "lot_", "_lot", "_group")
+    packed = pack_pieces(pieces.withColumns({n: F.lit(n) for n in names}), 512).collect()
+    assert len(packed) == 2 and all(r[n] == n for r in packed for n in names)
+
+
 def test_no_documents(documents, model):
     assert pack_documents(documents((1, "x")).where("false"), model).count() == 0

@@ -65,6 +65,30 @@ def test_trees_reject_valid_forms_where_they_are_no_personal_data():
     assert redacted("You can call 202 555 1234 or write to jo [at] mail.example today.", detector) == "You can call <phone> or write to <email> today."
 
 
+def prose():
+    """The sample with words around it, from which training takes names and paths."""
+    rng = random.Random(4)
+    words = "the report shows that several people asked about harbour traffic and weather in spring because ferries were late".split()
+    return [f"{' '.join(rng.sample(words, 12))}. {text} {' '.join(rng.sample(words, 12))}." for text in sample()]
+
+
+def test_ordinary_text_stays():
+    """None of these kinds of text is in the training sample; the keys are made up for the test."""
+    detector = fit_detector(prose())
+    for text in ("It lies in /usr/local/lib/python3/site-packages/numpy/core on most machines.", "Call internationalization_of_names_2024_final_v2 first.",
+                 "The steps are 100 200 3000 400 in turn.", "Use sklearn.linear_model.LogisticRegression2 or torch/nn/modules/conv2d_transpose.py here.",
+                 "for i in range(1000, 2000, 3000): total += prices[i] * 250", "id,width,height\n1,640,480\n2,1280,1024\n3,1920,1080",
+                 "Scores were 12 14 220 315 and 1024 2048 4096 8192 points."):
+        assert redacted(text, detector) == text
+    key = "q8ZkT0bLw93mXcV5nR7yUa2Hs4Df6Gj1"
+    assert redacted(f'You can call 202 555 1234. api_key = "{key}"', detector) == 'You can call <phone>. api_key = "<secret>"'
+
+
+def test_extra_columns_may_have_any_name(documents):
+    docs = documents((1, "a@b.cd"), (2, "x 1")).withColumnRenamed("lang", "chosen")
+    assert {r.chosen for r in find_personal_data(docs, personal_data.train(docs)).collect()} == {None}
+
+
 def test_long_secrets_are_redacted_whole():
     """The keys are made up for the test."""
     detector, rng = fit_detector(sample()), random.Random(5)
