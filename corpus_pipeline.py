@@ -46,8 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all documents, tokenised, in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokenizer_model(), keep_ids=False)
+    """Place all documents, tokenised, in sequences of 2,048 tokens; ids holds each piece's tokens as little-endian 32-bit numbers."""
+    return packing.pack_documents(docs, tokenizer_model())
 
 
 STAGES = [
