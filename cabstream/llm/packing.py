@@ -120,9 +120,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP)
 def pack_documents(docs: DataFrame, model: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
     """Tokenise and pack documents: token_pieces with a checksum of the ids, and their places.
 
-    Without ``keep_ids``, the ids are left out and only their checksum stays.
+    Without ``keep_ids``, the ids are left out and only their checksum stays. With them, pieces are placed by their
+    length alone and the ids are joined to their places afterwards, so no group has to hold them.
     """
     pieces = token_pieces(docs, model, capacity).withColumn("ids_crc32", F.crc32("ids"))
     if not keep_ids:
-        pieces = pieces.drop("ids")
-    return pack_pieces(store(pieces, "token-pieces"), capacity)
+        return pack_pieces(store(pieces.drop("ids"), "token-pieces"), capacity)
+    stored = store(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_pieces(stored.select("number", "length"), capacity).drop("length")
+    return stored.join(places, "number").drop("number")
