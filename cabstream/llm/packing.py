@@ -126,6 +126,6 @@ def pack_documents(docs: DataFrame, model: str, capacity: int = CAPACITY, keep_i
     pieces = token_pieces(docs, model, capacity).withColumn("ids_crc32", F.crc32("ids"))
     if not keep_ids:
         return pack_pieces(store(pieces.drop("ids"), "token-pieces"), capacity)
-    stored = store(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
+    stored = store(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces", compression="zstd")
     places = pack_pieces(stored.select("number", "length"), capacity).drop("length")
     return stored.join(places, "number").drop("number")

@@ -17,17 +17,18 @@ from cabstream.config import job_dir
 PARTITION = 32 << 20
 
 
-def store(df: DataFrame, name: str, size: int | None = None) -> DataFrame:
+def store(df: DataFrame, name: str, size: int | None = None, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
     Given its rough ``size`` in bytes, a small table gets few files, though at
     least four for each core, rather than one for every shuffle partition.
+    ``compression`` names a Parquet codec other than the session's.
     """
     spark = df.sparkSession
     if size is not None:
         df = df.coalesce(max(4 * spark.sparkContext.defaultParallelism, math.ceil(size / PARTITION)))
     path = job_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     table = spark.read.schema(df.schema).parquet(path)
     table._stored_path = path
     return table
