@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.config import job_dir
+from cabstream.llm.common_keys import join_dealt
 from cabstream.llm.stored import store
 
 FRAME = 1 << 20
@@ -108,9 +109,10 @@ def _planned(pages: DataFrame, least: int) -> DataFrame:
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("bigint")})
-    shared = (rows.where(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
-              .where("n > 1").select(F.col("digest").alias("of"), "holder"))
-    return rows.join(shared, (F.col("digest") == F.col("of")) & (F.col("size") >= least), "left").drop("of")
+    rows = rows.withColumn("of", F.when(F.col("size") >= least, F.col("digest")))
+    shared = store(rows.where("of is not null").groupBy("of").agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
+                   .where("copies > 1"), "shared-payloads")
+    return join_dealt(rows, shared, "of", "page_id").drop("of")
 
 
 def write_archives(pages: DataFrame, folder: str | None = None, date: str = "1970-01-01T00:00:00Z",

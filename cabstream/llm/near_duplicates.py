@@ -7,7 +7,7 @@ shingles reaches a threshold. The work is done once for each distinct set:
    common buckets. The number of bands follows from the threshold and the
    chance of missing a pair that just reaches it.
 2. Each bucket's members are compared with its first one. Buckets whose members
-   are then still in several components are cut into blocks of bounded size, and
+   are then still in several components are cut into blocks of bounded bytes, and
    every pair of blocks is compared in one go, which returns a single link for
    two components. A bucket of near copies thus never becomes a list of pairs,
    and no link between components is lost.
@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstream.llm.common_keys import join_dealt
 from cabstream.llm.components import connected_components
 from cabstream.llm.stored import discard, extended_schema, store
 from cabstream.llm.words import WordHasher, ascii_lower, mix, multipliers, text_chunks
@@ -35,6 +36,8 @@ from cabstream.llm.words import WordHasher, ascii_lower, mix, multipliers, text_
 ROWS = 5
 SLICE = 25
 BLOCK = 256
+#: Bytes of shingle hashes in a block, on average; a longer set has a block to itself.
+BLOCK_BYTES = 16 << 20
 MISS = 1e-5
 NO_WORDS = bytes(16)
 
@@ -205,10 +208,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(docs: DataFrame, rows: DataFrame, words: int, bands: int, percent: int, miss: float) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets (set_id, doc_id, signature, node), and the component of each node that has a link."""
+    """The distinct sets (set_id, doc_id, signature, n_shingles, copies, node), and the component of each node that has a link."""
     size = 8 * (rows.agg(F.sum("n_shingles")).first()[0] or 0)
     classes = store(rows.where("n_shingles > 0").groupBy("set_id")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"),
+                         F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
                     .withColumn("node", F.monotonically_increasing_id()), "near-duplicates", size)
     members = store(_buckets(classes, bands), "near-duplicates", size)
 
@@ -250,17 +254,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, mi
     rows = store(_described(docs, words, bands), "near-duplicates")
     classes, labels = _components(docs, rows, words, bands, percent, miss)
 
-    grouped = (classes.drop("signature").join(labels, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("set_id").alias("set_id"))
-    leaders = grouped.groupBy("component").agg(F.min(order).alias("leader"))
-    named = grouped.join(leaders, "component").select(
-        F.col("set_id").alias("set"), F.col("leader.doc_id").alias("component_id"), F.col("leader.set_id").alias("leading"))
-    alone = F.col("n_shingles") == 0
-    return rows.join(named, F.col("set_id") == F.col("set"), "left").select(
+    linked = classes.drop("signature", "n_shingles").join(labels, "node")
+    leaders = store(linked.groupBy("component").agg(F.min(order).alias("leader"), F.count("*").alias("copies")), "near-duplicates")
+    sets = join_dealt(linked.withColumnRenamed("copies", "n"), leaders, "component", "node").select(
+        "set_id", F.col("n").alias("copies"), F.col("leader.doc_id").alias("component_id"), F.col("leader.set_id").alias("leading"))
+    alone = classes.join(labels, "node", "left_anti").select(
+        "set_id", "copies", F.col("doc_id").alias("component_id"), F.col("set_id").alias("leading"))
+    named = store(sets.unionByName(alone), "near-duplicates")
+    discard(leaders)
+
+    wordless = F.col("n_shingles") == 0
+    rows = rows.select("doc_id", "set_id", "n_shingles", F.when(~wordless, F.col("set_id")).alias("set"))
+    return join_dealt(rows, named.withColumnRenamed("set_id", "set"), "set", "doc_id").select(
         "doc_id", "set_id", "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        (alone | (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("set_id") == F.col("leading")))).alias("first"))
+        F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (wordless | (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("set_id") == F.col("leading")))).alias("first"))
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -282,9 +291,11 @@ def _across_blocks(members: DataFrame, classes: DataFrame, sets: DataFrame, perc
                      for link in _links_between(band.as_py(), left.values, right.values, same.as_py(), percent, miss, least)]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    parts = F.ceil(F.col("size") / BLOCK)
+    weighed = members.join(classes.select("node", "n_shingles"), "node")
+    weights = weighed.groupBy("key").agg((8 * F.sum("n_shingles")).alias("bytes"))
+    parts = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES))
     member = F.struct("node", "component", "signature", "shingles")
-    blocks = (members.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    blocks = (members.join(weights, "key").withColumn("part", F.pmod(F.xxhash64("node"), parts))
               .join(classes.select("node", "signature"), "node").join(sets, "node")
               .groupBy("key", "band", "part").agg(F.collect_list(member).alias("members")))
     paired = (blocks.join(blocks.select("key", F.col("part").alias("other"), F.col("members").alias("others")), "key")

@@ -96,7 +96,7 @@ def word_counts(addresses: DataFrame, words: set[str]) -> dict[str, int]:
     """In how many of ``addresses`` (address) each of the rules' words occurs."""
     wanted = addresses.sparkSession.createDataFrame([(w,) for w in sorted(words)], "word string")
     found = addresses.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("address"), F.lit("[a-z0-9]+"), F.lit(0)))).alias("word"))
-    return dict(found.join(wanted, "word").groupBy("word").count().collect())
+    return dict(found.join(F.broadcast(wanted), "word").groupBy("word").count().collect())
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], unwanted: Iterable[UrlRule] = UNWANTED) -> DataFrame:

@@ -9,11 +9,12 @@ out are scored in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstream.llm.stored import store
@@ -87,6 +88,24 @@ def _packed_queries(width: int, group: list) -> pa.RecordBatch:
                                       ["of_width", "query_ids", "blocks", "places", "queries"])
 
 
+def _met(blocks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every block of vectors beside every block of queries of the same length.
+
+    Most vectors have one length, so the blocks of a length are dealt to the cells of a grid, about as many rows and
+    columns as the square root of the blocks on either side. Each cell is a join of its own.
+    """
+    down, across = (max(1, math.isqrt(side.count())) for side in (blocks, queries))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    left = blocks.withColumn("row", F.pmod(F.xxhash64("block"), F.lit(down)).cast("int")).withColumn("column", every(across))
+    right = (queries.withColumn("of_column", F.pmod(F.monotonically_increasing_id(), F.lit(across)).cast("int"))
+             .withColumn("of_row", every(down)))
+    same = (F.col("width") == F.col("of_width")) & (F.col("row") == F.col("of_row")) & (F.col("column") == F.col("of_column"))
+    return left.join(right, same).select("width", "ids", "vectors", "block", "query_ids", "blocks", "places", "queries")
+
+
 def _matrix(packed: pa.Scalar, rows: int, width: int) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), np.float64).reshape(rows, width)
 
@@ -161,8 +180,7 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 25
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)],
                                                  ["query_id", "block", "place", "vec_id", "score"])
 
-    met = blocks.crossJoin(queries).where("width = of_width").select(
-        "width", "ids", "vectors", "block", "query_ids", "blocks", "places", "queries")
+    met = _met(blocks, queries)
     found = met.mapInArrow(search, "query_id bigint, block bigint, place bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id", "block", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
