@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstream.functions.time import seconds_between
@@ -36,13 +36,14 @@ def trip_seconds(df: DataFrame) -> DataFrame:
     return df.withColumn("trip_s", seconds_between(F.col(PICKUP), F.col(DROPOFF)))
 
 
-def pair_stats(enriched: DataFrame) -> DataFrame:
+def pair_stats(enriched: DataFrame, *more: Column) -> DataFrame:
     """Per ordered (pickup_zone, dropoff_zone): avg/min/max trip seconds and trip count.
 
     Input rows carry ``pickup_zone`` and ``dropoff_zone``. Null times are left
-    out of the statistics but counted in ``num_trips``.
+    out of the statistics but counted in ``num_trips``. ``more`` are further
+    columns to group by.
     """
-    return trip_seconds(enriched).groupBy("pickup_zone", "dropoff_zone").agg(
+    return trip_seconds(enriched).groupBy("pickup_zone", "dropoff_zone", *more).agg(
         F.avg("trip_s").alias("avg_s"),
         F.min("trip_s").alias("min_s"),
         F.max("trip_s").alias("max_s"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstream.config import job_dir
-from cabstream.plans import views
+from cabstream.plans import reports, views
 from cabstream.sources.messages import (
     decode_trip_messages as decode_messages, encode_trip_json, publish_messages, read_messages,
     reject_trip_messages)
@@ -185,6 +185,40 @@ def zone_pair_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.zone_pair_anomalies(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+# Reports ---------------------------------------------------------------------------
+
+def daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_zone_revenue(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def hourly_zone_pair_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_zone_pair_trip_times(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_pair_anomaly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_pair_anomaly_trips(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def hourly_zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_zone_cab_balance(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def hourly_fleet_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_fleet_occupancy(_trips(spark, data_dir))
+
+
+def trip_file_screening(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write sound trips and faulty ones to two tables in one pass, and return the rows of both with their problems.
+
+    They are the folders ``table=trips`` and ``table=quarantine`` of ``target``, by default a folder of this run.
+    """
+    screened = reports.screen_trips(_trips(spark, data_dir), _zones(spark, data_dir))
+    target = target or job_dir(spark, "trip_file_screening")
+    place = F.when(F.size("problems") == 0, "trips").otherwise("quarantine")
+    screened.withColumn("table", place).write.partitionBy("table").parquet(target)
+    return spark.read.schema(screened.schema).parquet(target).select(screened.columns)
+
+
 # Fare sink ------------------------------------------------------------------------------------------
 
 def _fare_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

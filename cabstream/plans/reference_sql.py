@@ -318,3 +318,56 @@ SELECT hour_start, count(*) AS num_trips, count(*) FILTER (WHERE d IS NULL OR d
        count(*) FILTER (WHERE p IS NULL OR p >= 300000000) AS missed_longest,
        median(d) / 1000000.0 AS median_delay_s, max(d) / 1000000.0 AS max_delay_s
 FROM late GROUP BY hour_start"""
+
+# Reports on the trip history.
+_CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+            "congestion_surcharge", "airport_fee", "total_amount")
+DAILY_ZONE_REVENUE = "WITH" + BASE + f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, zone AS pickup_zone, count(*) AS num_trips,
+       {", ".join(f"CAST(sum({c}) AS DECIMAL(28,4)) AS {c}" for c in _CHARGES)}
+FROM trips JOIN zones ON pulocationid = location_id WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL"""
+
+# Trips with both zone names and their time in seconds.
+TIMED_CTE = """,
+timed AS (SELECT t.*, pz.zone AS pickup_zone, dz.zone AS dropoff_zone,
+                 (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1000000.0 AS trip_s
+          FROM trips t JOIN zones pz ON pulocationid = pz.location_id JOIN zones dz ON dolocationid = dz.location_id)"""
+HOURLY_ZONE_PAIR_TRIP_TIMES = "WITH" + BASE + TIMED_CTE + """
+SELECT pickup_zone, dropoff_zone, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS num_trips,
+       avg(trip_s) AS avg_s, min(trip_s) AS min_s, max(trip_s) AS max_s
+FROM timed WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL"""
+ZONE_PAIR_ANOMALY_TRIPS = "WITH" + BASE + TIMED_CTE + f"""
+SELECT {TRIP_COLUMNS}, pickup_zone, dropoff_zone, trip_s, avg_s
+FROM (SELECT *, avg(trip_s) OVER (PARTITION BY pickup_zone, dropoff_zone) AS avg_s FROM timed)
+WHERE avg_s > 0 AND trip_s >= 10 * avg_s"""
+
+HOURLY_ZONE_CAB_BALANCE = "WITH" + BASE + """,
+ends AS (SELECT pulocationid AS id, tpep_pickup_datetime AS t, 1 AS p, 0 AS d FROM trips
+         UNION ALL SELECT dolocationid, tpep_dropoff_datetime, 0, 1 FROM trips),
+hours AS (SELECT zone, time_bucket(INTERVAL 1 HOUR, t) AS hour_start, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs
+          FROM ends JOIN zones ON id = location_id WHERE t IS NOT NULL GROUP BY ALL)
+SELECT *, dropoffs - pickups AS gained,
+       CAST(sum(dropoffs - pickups) OVER (PARTITION BY zone, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS gained_today
+FROM hours"""
+
+# Counts the trips under way at every instant at which the number may peak, and adds up each hour's overlaps.
+HOURLY_FLEET_OCCUPANCY = "WITH" + BASE + """,
+rides AS (SELECT tpep_pickup_datetime AS b, tpep_dropoff_datetime AS e FROM trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+hours AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, b) AS h FROM rides),
+instants AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, b) AS h, b AS t FROM rides UNION SELECT h, h FROM hours),
+levels AS (SELECT h, t, count(b) AS n FROM instants LEFT JOIN rides ON b <= t AND t < e GROUP BY h, t),
+peaks AS (SELECT h, n, t FROM levels QUALIFY row_number() OVER (PARTITION BY h ORDER BY n DESC, t) = 1),
+busy AS (SELECT h, sum(epoch_us(least(e, h + INTERVAL 1 HOUR)) - epoch_us(greatest(b, h))) / 3600000000.0 AS a
+             FROM hours JOIN rides ON b < h + INTERVAL 1 HOUR AND e > h GROUP BY h)
+SELECT h AS hour_start, n AS peak_occupied, t AS peak_time, a AS avg_occupied FROM peaks JOIN busy USING (h)"""
+
+TRIP_FILE_SCREENING = "WITH" + BASE + f"""
+SELECT {TRIP_COLUMNS}, list_filter([
+    CASE WHEN vendorid NOT IN (1, 2) THEN 'vendor' END,
+    CASE WHEN ratecodeid NOT IN (1, 2, 3, 4, 5, 6) THEN 'rate_code' END,
+    CASE WHEN payment_type NOT IN (1, 2, 3, 4, 5, 6) THEN 'payment_type' END,
+    CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'times' END,
+    CASE WHEN pulocationid NOT IN (SELECT location_id FROM zones WHERE location_id IS NOT NULL) THEN 'pickup_zone' END,
+    CASE WHEN dolocationid NOT IN (SELECT location_id FROM zones WHERE location_id IS NOT NULL) THEN 'dropoff_zone' END],
+    lambda x: x IS NOT NULL) AS problems
+FROM trips"""

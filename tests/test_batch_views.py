@@ -40,6 +40,12 @@ BATCH_VIEWS = {
     "avg_fare_change_log": (jobs.avg_fare_change_log, sql.AVG_FARE_CHANGE_LOG),
     "avg_fare_sink_table": (jobs.avg_fare_sink_table, sql.AVG_FARE_SINK_TABLE),
     "avg_fare_sink_extremes": (jobs.avg_fare_sink_extremes, sql.AVG_FARE_SINK_EXTREMES),
+    "daily_zone_revenue": (jobs.daily_zone_revenue, sql.DAILY_ZONE_REVENUE),
+    "hourly_zone_pair_trip_times": (jobs.hourly_zone_pair_trip_times, sql.HOURLY_ZONE_PAIR_TRIP_TIMES),
+    "zone_pair_anomaly_trips": (jobs.zone_pair_anomaly_trips, sql.ZONE_PAIR_ANOMALY_TRIPS),
+    "hourly_zone_cab_balance": (jobs.hourly_zone_cab_balance, sql.HOURLY_ZONE_CAB_BALANCE),
+    "hourly_fleet_occupancy": (jobs.hourly_fleet_occupancy, sql.HOURLY_FLEET_OCCUPANCY),
+    "trip_file_screening": (jobs.trip_file_screening, sql.TRIP_FILE_SCREENING),
 }
 
 
