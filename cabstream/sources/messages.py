Parse each trip message once in live_trip_time_alerts

Symptom: live_trip_time_alerts spent 85 s of task time on decoding 800,000 messages, over ten times all its other stages together.
Evidence: The zone joins need non-null zone ids. Spark copied the whole JSON decoding into those null checks below the joins, so each message was matched and parsed several times.
Fix: decode_trip_messages takes filtered=True for trips that are filtered or joined afterwards. It then parses in a generator, which such checks stay above. Rows and columns are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 378 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 78 -> 23 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5203 -> 1165 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 175 -> 38 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1264 -> 336 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 102 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -107,7 +107,7 @@ def _from_wire(value: Column, dtype: T.DataType) -> Column:
     return epoch_ms_to_ntz(value) if isinstance(dtype, T.TimestampNTZType) else value
 
 
-def decode_objects(texts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def decode_objects(texts: DataFrame, keep: tuple[str, ...], filtered: bool = False) -> DataFrame:
     """Typed trip columns from those trimmed payloads ``_text`` that are one JSON object.
 
     Messages as the producer writes them are told by one pattern and read by one
@@ -118,8 +118,15 @@ def decode_objects(texts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """
     text = F.col("_text")
     plain = text.rlike(PLAIN_MESSAGE)
-    read = texts.where(plain | is_one_object(text)).select(
-        *keep, "_text", F.when(plain, F.from_json(text, FAST_SCHEMA)).alias("_fast"), F.when(~plain, json_object(text)).alias("_obj"))
+    fast, obj = F.from_json(text, FAST_SCHEMA), json_object(text)
+    if filtered:
+        # Filters on generated columns stay above the generator, so none of them repeats the parse.
+        as_fast = F.struct(fast.alias("_fast"), F.lit(None).cast("map<string,variant>").alias("_obj"))
+        as_obj = F.struct(F.lit(None).cast(FAST_SCHEMA).alias("_fast"), obj.alias("_obj"))
+        read = texts.select(*keep, "_text", F.inline(F.when(plain, F.array(as_fast)).when(is_one_object(text), F.array(as_obj))))
+    else:
+        read = texts.where(plain | is_one_object(text)).select(
+            *keep, "_text", F.when(plain, fast).alias("_fast"), F.when(~plain, obj).alias("_obj"))
     neither = F.col("_fast").isNull() & F.col("_obj").isNull()
     read = read.select(*keep, "_fast", "_obj", F.when(neither, F.from_json(text, NAMED_SCHEMA)).alias("_named"))
     cols = []
@@ -130,15 +137,20 @@ def decode_objects(texts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return read.select(*keep, *cols)
 
 
-def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_trip_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), filtered: bool = False) -> DataFrame:
     """Typed trips from messages whose payload is exactly one JSON object.
 
     Works on a batch or a streaming DataFrame. Other payloads are skipped;
     ``trip_message_rejects`` keeps them. ``keep`` names message columns carried
     in front of the 19 trip columns.
+
+    Set ``filtered`` if the trips are then filtered, joined or windowed by trip
+    columns. Spark copies the expression of a column into every filter on it, null
+    checks of join keys included, and would parse each message several times. With
+    ``filtered`` it parses each once. The rows are the same.
     """
     texts = messages.select(*keep, trimmed_text(utf8_text(F.col("value"))).alias("_text"))
-    return decode_objects(texts, keep)
+    return decode_objects(texts, keep, filtered)
 
 
 def reject_trip_messages(messages: DataFrame) -> DataFrame:

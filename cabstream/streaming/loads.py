@@ -80,7 +80,7 @@ def live_trip_time_alerts(spark: SparkSession, data_dir: str, options: dict[str,
     if frozen.latest_version() is None:
         frozen.commit(0, {"pairs": views.zone_pair_trip_times(scan_trip_parquet(spark, table_path(data_dir, "trip_records")), zones)})
     messages = stream_messages(spark, table_path(data_dir, "trip_messages"), options=options)
-    trips = decode_trip_messages(messages).select("partition", "offset", *TRIP_NAMES)
+    trips = decode_trip_messages(messages, filtered=True).select("partition", "offset", *TRIP_NAMES)
     alerts = trip_time_alerts(trips, zones, frozen.read()["pairs"])
     start_append(alerts, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")

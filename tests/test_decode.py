@@ -103,3 +103,15 @@ def test_only_json_white_space_may_follow_an_object(spark, end):
     payload = ('{"VendorID":2}' + end).encode()
     good, bad = split_trip_messages(spark.createDataFrame([(0, 0, T0, payload)], MESSAGE_SCHEMA))
     assert good.count() == 0 and bad.count() == 1
+
+
+def test_trips_to_be_filtered_are_the_same_and_parsed_once(spark):
+    # Made-up payloads for the test: the producer's form, an odd form, a null, and a message that comes twice.
+    values = [*PAYLOADS, PAYLOADS[0], None, b'{"VendorID":1,"VendorID":3}', b'{"PULocationID":null}', b'{"VendorID":2,"x":{"a":1,"a":2}}']
+    messages = spark.createDataFrame([(0, min(i, len(PAYLOADS)), T0, v) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    trips, same = decode_trip_messages(messages), decode_trip_messages(messages, filtered=True)
+    assert same.schema == trips.schema
+    assert sorted(map(str, same.collect())) == sorted(map(str, trips.collect()))
+    found = same.where("pulocationid IS NOT NULL")
+    assert found.count() == trips.where("pulocationid IS NOT NULL").count() == 3
+    assert found._jdf.queryExecution().executedPlan().toString().count("RLIKE(") == 1
