Parse each trip message once for the fare changes

Symptom: avg_fare_sink_extremes spent 57 s of task time on the stage that decodes 800,000 messages into fare windows, and next to nothing elsewhere.
Evidence: A trip needs a pickup time to fall in a window. Spark copied the whole JSON decoding into that null check, so the plan matched and parsed each message several times.
Fix: hourly_batches decodes with filtered=True, which parses each message once, before the check. All fare change queries use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 733 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3436 -> 971 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 129 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 683 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -200,7 +200,7 @@ def utc_hour(ts: Column) -> Column:
 
 def hourly_batches(messages: DataFrame) -> DataFrame:
     """Decoded trips tagged with their delivery batch: the broker clock hour (UTC)."""
-    decoded = decode_trip_messages(messages, keep=("timestamp",))
+    decoded = decode_trip_messages(messages, keep=("timestamp",), filtered=True)
     return decoded.withColumn("batch_start", utc_hour(F.col("timestamp"))).drop("timestamp")
 
 

@@ -4,7 +4,8 @@ top-k avoids a global sort, and nothing runs through a Python UDF."""
 from pyspark.sql import functions as F
 
 from cabstream.operators.ranking import with_position
-from cabstream.plans import jobs
+from cabstream.plans import jobs, views
+from cabstream.sources.messages import read_messages
 
 
 def _plan(df) -> str:
@@ -42,6 +43,11 @@ def test_slowest_pairs_scan_trips_once(spark, data_root):
     assert plan.count("ReadSchema: struct<tpep_pickup_datetime") == 1
 
 
+def test_fare_changes_match_each_message_once(spark, data_root):
+    messages = read_messages(spark, f"{data_root}/sf0.01/trip_messages.parquet")
+    assert _plan(views.avg_fare_change_log(views.hourly_batches(messages))).count("RLIKE(") == 1
+
+
 def test_positions_are_gap_free_over_many_partitions(spark):
     rows = spark.range(20_000).selectExpr("id", "pmod(xxhash64(id), 500) AS n")
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
