@@ -1,11 +1,13 @@
 """Keyed targets: appends, compaction and replays leave one row for each key, the newest."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from cabstream.plans import jobs
 from cabstream.plans import reference_sql as sql
+from cabstream.schemas import MESSAGE_SCHEMA
 from cabstream.streaming.sinks import KeyedTarget
 from compare import duck, same_rows
 
@@ -45,3 +47,19 @@ def test_hours_delivered_again_add_nothing(spark, data_root, scratch):
         ok, why = same_rows(jobs.avg_fare_change_log(spark, odd, sink).collect(), duck(odd, sql.AVG_FARE_CHANGE_LOG)[1])
         assert ok, why
     assert spark.read.parquet(sink).select(F.col("batch_start")).distinct().count() > 1
+
+
+def test_fare_sink_takes_odd_messages(spark, scratch):
+    # Made-up messages for the test. Both hours revise the window at minute 0; each also has a window without any fare.
+    early, late = (dt.datetime(2025, 4, 2, hour, tzinfo=dt.timezone.utc) for hour in (12, 13))
+
+    def trip(minute: int, fare: str, key: str = "tpep_pickup_datetime") -> bytes:
+        return f'{{"{key}":{1743588000000 + 60_000 * minute},"fare_amount":{fare}}}'.encode()
+
+    sent = [(early, trip(0, "10")), (early, b" " + trip(0, "null", "TPEP_pickup_datetime")), (early, trip(5, "null")),
+            (early, b'{"tpep_pickup_datetime":null,"fare_amount":70}'), (early, b'{"fare_amount":80}'), (early, b"{}"), (early, b"no trip"), (early, None),
+            (late, trip(0, "25")), (late, trip(0, "25")), (late, trip(6, "null"))]
+    rows = [(0, i, at, value) for i, (at, value) in enumerate(sent)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/odd_fares/trip_messages.parquet")
+    pairs = [tuple(r) for r in jobs.avg_fare_sink_table(spark, f"{scratch}/odd_fares").collect()]
+    assert sorted(pairs, key=repr) == [(10.0, 2), (20.0, 4), (None, 1)]
